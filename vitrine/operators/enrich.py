@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine import rules, schema
+from vitrine.operators.joins import join_per_key
 from vitrine.functions import (
     classify_product,
     clean_product,
@@ -62,36 +63,58 @@ def batch_mean_price(parsed: DataFrame, keys: Sequence[str] = DELIVERY_KEYS) ->
     )
 
 
-def flag_above_batch_mean(parsed: DataFrame, keys: Sequence[str] = DELIVERY_KEYS) -> DataFrame:
-    """Add ``vs_mean``: ``Alta`` when the price exceeds its delivery's mean.
+def flag_with_means(labelled: DataFrame, means: DataFrame, keys: Sequence[str] = DELIVERY_KEYS) -> DataFrame:
+    """Add ``vs_mean`` from per-delivery sums (``n_priced``, ``price_sum``).
 
     The comparison is exact (``price * n_priced > price_sum`` in decimal), so
-    a price equal to the mean is never flagged by a rounding error.
+    a price equal to the mean is never flagged by a rounding error. The
+    per-delivery table is joined with a size-checked broadcast.
     """
-    means = batch_mean_price(parsed, keys).select(*keys, "n_priced", "price_sum")
-    joined = parsed.join(means, list(keys), "left")
-    exact_mean_cmp = (
-        F.col("price").cast("decimal(38,0)") * F.col("n_priced")
-        > F.col("price_sum").cast("decimal(38,0)")
-    )
-    flagged = F.when(exact_mean_cmp, rules.ABOVE_MEAN).otherwise(rules.NOT_ABOVE_MEAN)
-    return joined.withColumn("vs_mean", flagged).drop("n_priced", "price_sum")
+    sums = means.select(*keys, "n_priced", "price_sum")
+    joined = join_per_key(labelled, sums, list(keys), "left")
+    above = F.col("price").cast("decimal(38,0)") * F.col("n_priced") > F.col(
+        "price_sum"
+    ).cast("decimal(38,0)")
+    flag = F.when(above, rules.ABOVE_MEAN).otherwise(rules.NOT_ABOVE_MEAN)
+    return joined.withColumn("vs_mean", flag).drop("n_priced", "price_sum")
 
 
-def enrich_offers(raw: DataFrame, keys: Sequence[str] = DELIVERY_KEYS) -> DataFrame:
-    """Raw offers to enriched offers, one output row per input row.
+def flag_above_batch_mean(parsed: DataFrame, keys: Sequence[str] = DELIVERY_KEYS) -> DataFrame:
+    """Add ``vs_mean``: ``Alta`` when the price exceeds its delivery's mean."""
+    return flag_with_means(parsed, batch_mean_price(parsed, keys), keys)
 
-    Output: the ``offer_history`` columns, plus every extra input column
-    (such as ``landed_at``) kept after them.
-    """
+
+def label_offers(raw: DataFrame) -> DataFrame:
+    """Row-local enrichment: trimmed product, parsed prices, discounts, tier
+    and class. Needs no shuffle."""
     parsed = parse_prices(raw.withColumn("product", clean_product(F.col("product"))))
-    labelled = with_discounts(parsed).withColumns(
+    return with_discounts(parsed).withColumns(
         {
             "price_tier": price_tier(F.col("price")),
             "product_class": classify_product(F.col("product")),
         }
     )
-    flagged = flag_above_batch_mean(labelled, keys)
-    extra = [c for c in raw.columns if c not in schema.HISTORY_COLUMNS
-             and c not in ("price_text", "original_price_text")]
+
+
+def _history_order(flagged: DataFrame, raw_columns: Sequence[str]) -> DataFrame:
+    extra = [
+        c for c in raw_columns
+        if c not in schema.HISTORY_COLUMNS and c not in ("price_text", "original_price_text")
+    ]
     return flagged.select(*schema.HISTORY_COLUMNS, *extra)
+
+
+def enrich_offers(raw: DataFrame, keys: Sequence[str] = DELIVERY_KEYS) -> DataFrame:
+    """Raw offers to enriched offers, one output row per input row.
+
+    Output: the ``offer_history`` columns, plus every extra input column
+    (such as ``landed_at``) kept after them.
+    """
+    labelled = label_offers(raw)
+    return _history_order(flag_above_batch_mean(labelled, keys), raw.columns)
+
+
+def enrich_with_means(raw: DataFrame, means: DataFrame, keys: Sequence[str] = DELIVERY_KEYS) -> DataFrame:
+    """Enrich ``raw`` using per-delivery sums computed elsewhere (for example
+    over whole deliveries when ``raw`` holds only some of their rows)."""
+    return _history_order(flag_with_means(label_offers(raw), means, keys), raw.columns)

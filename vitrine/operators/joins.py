@@ -2,30 +2,29 @@
 
 A per-key table (one row per brand, per class, per delivery...) is usually
 small, but its size grows with the number of keys, so it is measured before
-it is broadcast. It is first frozen with a reliable checkpoint, which makes
-the count cheap and keeps the key table from being computed twice. Beyond the
-limit the join is an ordinary shuffle join, and adaptive execution splits
-any hot key of the large side over several tasks.
+it is broadcast. It is first persisted, which makes the count cheap and keeps
+the key table from being computed twice. Beyond the limit the join is an
+ordinary shuffle join, and adaptive execution splits any hot key of the
+large side over several tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.session import checkpoint_root
-
 # Per-key tables up to this many rows are broadcast to every executor.
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def freeze(df: DataFrame) -> DataFrame:
-    """Materialise a small derived table in the shared checkpoint folder,
-    cutting its lineage (one job)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Keep a small derived table in executor memory (spilling to disk), so
+    that measuring it and joining it compute it once. A lost executor's
+    blocks are recomputed from lineage."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def join_per_key(

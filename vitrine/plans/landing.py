@@ -135,8 +135,12 @@ def _parse_sql(col: str) -> str:
     )
 
 
-_PARSED = f"""SELECT *, {_parse_sql('price_text')} AS price,
-       {_parse_sql('original_price_text')} AS original_price FROM landed_offers"""
+def _parsed_sql(source: str = "landed_offers") -> str:
+    return f"""SELECT *, {_parse_sql('price_text')} AS price,
+       {_parse_sql('original_price_text')} AS original_price FROM {source}"""
+
+
+_PARSED = _parsed_sql()
 _BP = """CASE WHEN original_price <> 0 THEN
   sign((original_price - price) * sign(original_price))
   * ((abs(original_price - price) * 20000 + abs(original_price)) // (2 * abs(original_price))) END"""
@@ -169,11 +173,18 @@ _FLAG = """CASE WHEN price > avg(price) OVER (PARTITION BY batch_id, landed_at)
                 THEN 'Alta' ELSE 'Baixa' END"""
 FLAG_ABOVE_BATCH_MEAN_SQL = f"""
 SELECT batch_id, landed_at, pos, price, {_FLAG} AS vs_mean FROM ({_PARSED})"""
-_ENRICHED = f"""
+
+
+def enriched_sql(source: str = "landed_offers") -> str:
+    """Enrichment stated in SQL over a landed-rows relation."""
+    return f"""
 SELECT batch_id, landed_at, pos, trim(product, ' ') AS product, brand, price, original_price,
        batch_ts, bp / 10000 AS discount, {_TIER} AS price_tier, {_FLAG} AS vs_mean,
        bp / 100 AS discount_pct, {_CLASS} AS product_class
-FROM ({_DISCOUNTED})"""
+FROM (SELECT *, {_BP} AS bp FROM ({_parsed_sql(source)}))"""
+
+
+_ENRICHED = enriched_sql()
 ENRICH_OFFERS_SQL = _ENRICHED
 PREVIEW_OFFERS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY batch_ts, batch_id, pos, landed_at) AS INTEGER) AS rank,

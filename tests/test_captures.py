@@ -88,16 +88,8 @@ def test_drop_empty_runs_and_summary(spark, folder, expected):
     assert spark_rows(captures.drop_empty_runs(spark, folder)) == normalise(want_runs)
 
 
-NAME_BATCHES_SQL = """
-SELECT run_id,
-  'offers_' || section || '_' || strftime(started_at, '%d%m%Y')
-  || CASE WHEN k = 0 THEN '' ELSE '_' || CAST(k AS VARCHAR) END AS batch_id
-FROM (SELECT *, row_number() OVER (PARTITION BY section, CAST(started_at AS DATE)
-                                   ORDER BY started_at, run_id) - 1 AS k FROM scrape_runs)"""
-
-
 def test_name_batches(spark, folder):
-    assert_same(captures.name_batches(spark, folder), duck(folder), NAME_BATCHES_SQL)
+    assert_same(captures.name_batches(spark, folder), duck(folder), captures.NAME_BATCHES_SQL)
 
 
 def test_land_raw_batches(spark, folder, expected):

@@ -28,7 +28,7 @@ def split_table(src: str, folder: str, n_files: int, seed: int) -> None:
         pq.write_table(shuffled.slice(i, step), os.path.join(folder, f"part-{i:08d}.parquet"))
 
 
-LATEST_DELIVERIES_ENRICHED = storage._enriched_history_sql(storage._LATEST_DELIVERIES)
+LATEST_DELIVERIES_ENRICHED = storage.INGESTED_LATEST_DELIVERIES_SQL
 
 
 def test_ingest_restart_and_replay(spark, odd_dir, tmp_path):

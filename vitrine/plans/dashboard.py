@@ -308,3 +308,10 @@ DISCOUNT_OUTLIER_ROWS_SQL = _outlier_sql(
 PRICE_OUTLIER_ROWS_SQL = _outlier_sql(
     "brand", "price", False, "s.batch_id, s.pos, s.batch_ts, s.brand, s.price"
 )
+
+
+def offer_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole dashboard report for the default selection, stacked."""
+    from vitrine.operators import report
+
+    return report.stack_report(report.offer_report(tables.offer_history(spark, tables_dir)))

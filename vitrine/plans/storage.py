@@ -276,3 +276,4 @@ SELECT 'snapshot', batch_id, pos, product, brand, NULL, NULL, price, original_pr
        price_tier, product_class
 FROM offer_history
 WHERE (batch_ts, batch_id) = (SELECT max((batch_ts, batch_id)) FROM offer_history)"""
+INGESTED_LATEST_DELIVERIES_SQL = _enriched_history_sql(_LATEST_DELIVERIES)

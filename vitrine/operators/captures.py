@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vitrine import rules
 from vitrine.functions.html import card_field_texts, card_fields, strip_non_content
+from vitrine.operators.parallelism import spread
 
 CAPTURE_KEYS = ["run_id", "page_no", "capture_seq"]
 FIELD_LISTS = list(rules.CARD_FIELD_COMPONENTS)  # products, brands, prices, originals
@@ -49,15 +50,31 @@ def captures_until_stable(counts: DataFrame) -> DataFrame:
     return counts.withColumn("_stopped", stopped).where(F.col("_stopped") == 0).drop("_stopped")
 
 
-def kept_field_lists(pages: DataFrame) -> DataFrame:
-    """Field lists of the kept captures only.
+def page_field_lists(pages: DataFrame) -> DataFrame:
+    """Field lists of every capture, clustered by page.
 
-    The stability cut runs on the narrow counts; the field lists are then
-    restricted to kept captures by a semi-join on the unique capture key,
-    which spreads evenly however many captures one page has.
+    The markup is parsed once. The lists are then hash-partitioned by page,
+    which both the stability window and the semi-join on the capture key
+    accept, so the plan has a single shuffle, of lists rather than markup.
+    When the scan arrives in too few partitions to parse in parallel, the
+    markup itself is spread by page first and that partitioning serves all
+    later steps.
     """
-    kept = captures_until_stable(cards_per_capture(pages)).select(*CAPTURE_KEYS)
-    return card_field_lists(pages).join(kept, CAPTURE_KEYS, "left_semi")
+    spread_pages = spread(pages, "run_id", "page_no")
+    lists = card_field_lists(spread_pages)
+    if spread_pages is pages:
+        lists = lists.repartition("run_id", "page_no")
+    return lists
+
+
+def kept_field_lists(pages: DataFrame) -> DataFrame:
+    """Field lists of the kept captures only: the stability cut runs on the
+    card counts of the lists, then a semi-join keeps the lists of kept
+    captures."""
+    lists = page_field_lists(pages)
+    counts = lists.select(*CAPTURE_KEYS, F.size("products").cast("int").alias("n_cards"))
+    kept = captures_until_stable(counts).select(*CAPTURE_KEYS)
+    return lists.join(kept, CAPTURE_KEYS, "left_semi")
 
 
 def with_lengths(lists: DataFrame) -> DataFrame:
@@ -111,7 +128,7 @@ def misaligned_captures(pages: DataFrame) -> DataFrame:
 
 def run_rows(pages: DataFrame) -> DataFrame:
     """Per run with pages: offer rows yielded by its kept captures."""
-    kept = captures_until_stable(cards_per_capture(pages))
+    kept = captures_until_stable(cards_per_capture(spread(pages, "run_id", "page_no")))
     return kept.groupBy("run_id").agg(F.sum("n_cards").cast("long").alias("n_rows"))
 
 
@@ -124,7 +141,7 @@ def drop_empty_runs(pages: DataFrame, runs: DataFrame) -> DataFrame:
 def run_extraction_summary(pages: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run: pages and captures stored, captures kept, rows yielded and
     misaligned kept captures; zeros for runs without pages."""
-    lists = with_lengths(card_field_lists(pages))
+    lists = with_lengths(page_field_lists(pages))
     counts = lists.select(*CAPTURE_KEYS, F.col("n_products").alias("n_cards"), "aligned")
     kept = captures_until_stable(counts)
     stored = pages.groupBy("run_id").agg(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from vitrine import rules, schema
 from vitrine.operators.joins import join_per_key
+from vitrine.operators.parallelism import spread
 from vitrine.functions import (
     classify_product,
     clean_product,
@@ -87,7 +88,7 @@ def flag_above_batch_mean(parsed: DataFrame, keys: Sequence[str] = DELIVERY_KEYS
 def label_offers(raw: DataFrame) -> DataFrame:
     """Row-local enrichment: trimmed product, parsed prices, discounts, tier
     and class. Needs no shuffle."""
-    parsed = parse_prices(raw.withColumn("product", clean_product(F.col("product"))))
+    parsed = parse_prices(spread(raw).withColumn("product", clean_product(F.col("product"))))
     return with_discounts(parsed).withColumns(
         {
             "price_tier": price_tier(F.col("price")),

@@ -105,21 +105,24 @@ def kpis_per_selection(history: DataFrame, selections: DataFrame) -> DataFrame:
         "pct_lo",
         "pct_hi",
     )
-    if wanted.count() <= SELECTION_BROADCAST_LIMIT:
-        wanted = F.broadcast(wanted)
+    small = wanted.count() <= SELECTION_BROADCAST_LIMIT
+    side = F.broadcast(wanted) if small else wanted
     cond = [
-        rolled["any_class"] == wanted["want_any_class"],
-        rolled["any_tier"] == wanted["want_any_tier"],
-        rolled["any_brand"] == wanted["want_any_brand"],
-        rolled[_CLASS].eqNullSafe(wanted["want_class"]),
-        rolled[_TIER].eqNullSafe(wanted["want_tier"]),
-        rolled[_BRAND].eqNullSafe(wanted["want_brand"]),
-        rolled["discount_pct"] >= wanted["pct_lo"],
-        rolled["discount_pct"] <= wanted["pct_hi"],
+        rolled["any_class"] == side["want_any_class"],
+        rolled["any_tier"] == side["want_any_tier"],
+        rolled["any_brand"] == side["want_any_brand"],
+        rolled[_CLASS].eqNullSafe(side["want_class"]),
+        rolled[_TIER].eqNullSafe(side["want_tier"]),
+        rolled[_BRAND].eqNullSafe(side["want_brand"]),
+        rolled["discount_pct"] >= side["pct_lo"],
+        rolled["discount_pct"] <= side["pct_hi"],
     ]
-    matched = (
-        rolled.join(wanted, cond, "right")
-        .groupBy(wanted["selection_id"])
+    # Inner join (either side can be broadcast), then the per-selection sums
+    # are attached to every selection, so empty selections get zero rows.
+    per_selection = (
+        rolled.join(side, cond, "inner")
+        .groupBy(side["selection_id"])
         .agg(*[F.sum(rolled[x]).alias(x) for x in sums])
     )
+    matched = selections.select("selection_id").join(per_selection, "selection_id", "left")
     return kpis_from_sums(matched, "selection_id")

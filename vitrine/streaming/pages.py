@@ -47,7 +47,8 @@ def extract_pages(
         whole = join_per_key(pages, runs, ["run_id"], "left_semi")
         rows = captures.extract_offers(whole)
         (
-            rows.write.mode("overwrite")
+            rows.hint("rebalance", "run_id")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_id")
             .parquet(out)

@@ -12,7 +12,9 @@ import pytest
 from tests.helpers import assert_same, duck, spark_rows
 from vitrine.plans import dashboard, storage
 from vitrine.plans import captures as capture_jobs
-from vitrine.sources import history_store
+from pyspark.sql import functions as F
+
+from vitrine.sources import csv_outputs, history_store
 from vitrine.streaming import ingest, kpis, pages
 
 
@@ -41,6 +43,12 @@ def test_ingest_restart_and_replay(spark, odd_dir, tmp_path):
     result = history_store.read_history(spark, store)
     assert_same(result, con, LATEST_DELIVERIES_ENRICHED)
     first = spark_rows(result)
+    # The snapshot holds the newest stored batch, times at whole seconds.
+    newest = result.orderBy(F.col("batch_ts").desc(), F.col("batch_id").desc()).first()
+    want_snap = result.where(
+        (F.col("batch_id") == newest["batch_id"]) & (F.col("batch_ts") == newest["batch_ts"])
+    ).withColumn("batch_ts", F.date_trunc("second", "batch_ts").cast("timestamp_ntz"))
+    assert spark_rows(csv_outputs.read_snapshot(spark, snap).select(*want_snap.columns)) == spark_rows(want_snap)
     # Restart from the checkpoint: nothing new, nothing doubled.
     ingest.ingest_landed(spark, landing, store, ckpt, snapshot_path=snap, max_files_per_trigger=2)
     assert spark_rows(history_store.read_history(spark, store)) == first

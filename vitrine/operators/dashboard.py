@@ -80,8 +80,8 @@ def facet_values(history: DataFrame) -> DataFrame:
     """Distinct values of each facet (NULL included) with ``first_rank``,
     their order of first appearance in arrival order.
 
-    The first appearance is a partial ``min`` per (facet, value); the ranking
-    window then holds one row per distinct value of a facet.
+    The first appearance is a partial ``min`` per (facet, value); each
+    facet's distinct values are then ranked with a size-checked ranking.
     """
     first = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
     stacked = history.select(
@@ -96,7 +96,9 @@ def facet_values(history: DataFrame) -> DataFrame:
         ).alias("fv"),
     ).select("fv.facet", "fv.value", "first_seen")
     firsts = stacked.groupBy("facet", "value").agg(F.min("first_seen").alias("first_seen"))
-    order = Window.partitionBy("facet").orderBy("first_seen", F.col("value").asc_nulls_first())
-    return firsts.select(
-        "facet", "value", F.row_number().over(order).cast("int").alias("first_rank")
-    )
+    order = [F.col("first_seen").asc(), F.col("value").asc_nulls_first()]
+    ranked = None
+    for name in FACETS:
+        part = rank_rows(firsts.where(F.col("facet") == name), order, "first_rank")
+        ranked = part if ranked is None else ranked.unionByName(part)
+    return ranked.select("facet", "value", F.col("first_rank").cast("int"))

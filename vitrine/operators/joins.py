@@ -20,11 +20,24 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
+_frozen: list[DataFrame] = []
+
+
 def freeze(df: DataFrame) -> DataFrame:
     """Keep a small derived table in executor memory (spilling to disk), so
     that measuring it and joining it compute it once. A lost executor's
     blocks are recomputed from lineage."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _frozen.append(kept)
+    return kept
+
+
+def release_frozen() -> None:
+    """Drop every table kept by ``freeze`` so far. Safe at any time: a plan
+    that still refers to one recomputes it from lineage. Long-running jobs
+    (stream micro-batches) call this after each write."""
+    while _frozen:
+        _frozen.pop().unpersist()
 
 
 def join_per_key(

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from vitrine import rules
 from vitrine.functions import group_thousands, pct_to_bp
-from vitrine.rules import Selection
 
 
 def _div(a: Column, b: Column) -> Column:

@@ -3,10 +3,11 @@ few partitions.
 
 A table stored as a few large files with one row group each is scanned by a
 few tasks, so CPU-heavy row-local work (regular expressions over page markup,
-price parsing) would run on a few cores. When a scan has fewer partitions
-than the cluster's default parallelism, ``spread`` redistributes its rows
-first; on large inputs, which already arrive in many partitions, it leaves
-the plan untouched and adds no shuffle.
+price parsing) would run on a few cores. When a plan reads fewer files than
+the cluster's default parallelism, ``spread`` redistributes its rows first;
+large inputs, stored as many files, are left untouched and get no extra
+shuffle. The decision uses the file listing only, so nothing is executed to
+make it.
 """
 
 from __future__ import annotations
@@ -15,11 +16,11 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """``df`` redistributed over the default parallelism when it has fewer
-    partitions: by ``keys`` if given (so that later steps clustered on those
-    keys reuse the partitioning), otherwise round-robin, which no hot key
-    can skew."""
+    """``df`` redistributed over the default parallelism when it reads fewer
+    files than that: by ``keys`` if given (so that later steps clustered on
+    those keys reuse the partitioning), otherwise round-robin, which no hot
+    key can skew."""
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
+    if len(df.inputFiles()) >= parallelism:
         return df
     return df.repartition(parallelism, *keys) if keys else df.repartition(parallelism)

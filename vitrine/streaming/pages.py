@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine import schema
 from vitrine.operators import captures
-from vitrine.operators.joins import join_per_key
+from vitrine.operators.joins import join_per_key, release_frozen
 from vitrine.streaming.sources import file_scan, file_stream
 
 
@@ -53,6 +53,7 @@ def extract_pages(
             .partitionBy("run_id")
             .parquet(out)
         )
+        release_frozen()
 
     query = (
         stream.select("run_id")

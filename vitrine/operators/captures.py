@@ -38,9 +38,9 @@ def cards_per_capture(pages: DataFrame) -> DataFrame:
 def captures_until_stable(counts: DataFrame) -> DataFrame:
     """Keep each page's captures before its first unchanged card count.
 
-    ``counts`` holds ``run_id, page_no, capture_seq, n_cards``. The window
-    sees only those four integers per capture of one page; a page's captures
-    are its scrolls, and the sort spills to disk if a page ever has many.
+    ``counts`` holds ``run_id, page_no, capture_seq, n_cards`` and any other
+    columns, which are kept. The window holds the captures of one page (its
+    scrolls); its sort spills to disk if a page ever has many.
     """
     page = Window.partitionBy("run_id", "page_no").orderBy("capture_seq")
     previous = F.lag("n_cards", 1, 0).over(page)
@@ -51,30 +51,22 @@ def captures_until_stable(counts: DataFrame) -> DataFrame:
 
 
 def page_field_lists(pages: DataFrame) -> DataFrame:
-    """Field lists of every capture, clustered by page.
+    """Field lists of every capture, parsed once.
 
-    The markup is parsed once. The lists are then hash-partitioned by page,
-    which both the stability window and the semi-join on the capture key
-    accept, so the plan has a single shuffle, of lists rather than markup.
     When the scan arrives in too few partitions to parse in parallel, the
-    markup itself is spread by page first and that partitioning serves all
-    later steps.
+    markup is first spread by page, a partitioning the stability window
+    reuses; otherwise the window's own shuffle moves the parsed lists, which
+    are much smaller than the markup.
     """
-    spread_pages = spread(pages, "run_id", "page_no")
-    lists = card_field_lists(spread_pages)
-    if spread_pages is pages:
-        lists = lists.repartition("run_id", "page_no")
-    return lists
+    return card_field_lists(spread(pages, "run_id", "page_no"))
 
 
 def kept_field_lists(pages: DataFrame) -> DataFrame:
-    """Field lists of the kept captures only: the stability cut runs on the
-    card counts of the lists, then a semi-join keeps the lists of kept
-    captures."""
-    lists = page_field_lists(pages)
-    counts = lists.select(*CAPTURE_KEYS, F.size("products").cast("int").alias("n_cards"))
-    kept = captures_until_stable(counts).select(*CAPTURE_KEYS)
-    return lists.join(kept, CAPTURE_KEYS, "left_semi")
+    """Field lists of the kept captures only. The stability cut runs over
+    the lists themselves (card count = number of products), so the markup is
+    parsed once and no second pass or join is needed."""
+    lists = page_field_lists(pages).withColumn("n_cards", F.size("products").cast("int"))
+    return captures_until_stable(lists).drop("n_cards")
 
 
 def with_lengths(lists: DataFrame) -> DataFrame:

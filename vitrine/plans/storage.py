@@ -88,9 +88,11 @@ def replay_history_appends(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history_store.read_history(spark, store)
 
 
-def _adopted_store(spark: SparkSession, tables_dir: str) -> str:
+def _adopted_store(spark: SparkSession, tables_dir: str, replacing: DataFrame | None = None) -> str:
+    """A new store holding the stored history, except the batches listed in
+    ``replacing``, which the caller writes next."""
     store = work_area(spark, "history")
-    history_store.adopt_history(tables.offer_history(spark, tables_dir), store)
+    history_store.adopt_history(tables.offer_history(spark, tables_dir), store, replacing)
     return store
 
 
@@ -98,8 +100,8 @@ def dedupe_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repair the store so each batch holds only its latest processing,
     without copies; only batches that change are rewritten."""
     stored = tables.offer_history(spark, tables_dir)
-    store = _adopted_store(spark, tables_dir)
     changed = history.batches_needing_repair(stored)
+    store = _adopted_store(spark, tables_dir, changed)
     repaired = history.dedupe(join_per_key(stored, changed, ["batch_id"], "left_semi"))
     history_store.replace_batches(repaired, store)
     return history_store.read_history(spark, store)
@@ -112,8 +114,8 @@ def _latest_deliveries(landed: DataFrame) -> DataFrame:
 def rebuild_history_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge all landed batches into the store: each landed batch's latest
     delivery, enriched, replaces that batch; other batches stay."""
-    store = _adopted_store(spark, tables_dir)
     landed = tables.landed_offers(spark, tables_dir)
+    store = _adopted_store(spark, tables_dir, landed)
     history_store.replace_batches(enrich.enrich_offers(_latest_deliveries(landed)), store)
     return history_store.read_history(spark, store)
 
@@ -133,8 +135,8 @@ def reprocess_landed_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     enriched, replaces its rows in the store."""
     landed = tables.landed_offers(spark, tables_dir)
     batch_id = largest_landed_batch(landed)
-    store = _adopted_store(spark, tables_dir)
     rows = _latest_deliveries(landed.where(F.col("batch_id") == F.lit(batch_id)))
+    store = _adopted_store(spark, tables_dir, rows)
     history_store.replace_batches(enrich.enrich_offers(rows), store)
     return history_store.read_history(spark, store)
 

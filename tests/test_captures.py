@@ -118,3 +118,7 @@ def test_land_raw_batches(spark, folder, expected):
     assert got_batches == sorted(expect_batches)
     for rows in by_batch.values():
         assert sorted(r[2] for r in rows) == list(range(1, len(rows) + 1))
+
+
+def test_write_raw_batch(spark, folder):
+    assert_same(captures.write_raw_batch(spark, folder), duck(folder), captures.WRITE_RAW_BATCH_SQL)

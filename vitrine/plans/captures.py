@@ -68,21 +68,32 @@ def landed_batch_rows(pages: DataFrame, runs: DataFrame, used_ids: DataFrame) ->
     ``used_ids`` is reused, with ``pos`` numbering a batch's rows 1..n by
     page, capture and card, and ``batch_ts`` the run's start.
 
-    ``pos`` is the card number plus the cards of the run's earlier kept
-    captures: a running sum over one row per capture, never over cards.
+    ``pos`` is the card number plus the cards of earlier captures of the same
+    page plus the cards of earlier pages of the run: two running sums, one
+    over a page's captures and one over a run's page totals, so no window
+    ever holds a run's cards or captures.
     """
     rows = captures.extract_offers(pages)
-    per_capture = (
-        rows.groupBy("run_id", "page_no", "capture_seq")
-        .agg(F.count(F.lit(1)).alias("_cards"))
+    per_capture = rows.groupBy("run_id", "page_no", "capture_seq").agg(
+        F.count(F.lit(1)).alias("_cards")
     )
-    before = Window.partitionBy("run_id").orderBy("page_no", "capture_seq").rowsBetween(
+    in_page = Window.partitionBy("run_id", "page_no").orderBy("capture_seq").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = per_capture.withColumn(
-        "_offset", F.coalesce(F.sum("_cards").over(before), F.lit(0))
-    ).drop("_cards")
-    yielding = runs.join(per_capture.select("run_id").distinct(), "run_id", "left_semi")
+    capture_offsets = per_capture.withColumn(
+        "_in_page", F.coalesce(F.sum("_cards").over(in_page), F.lit(0))
+    )
+    per_page = per_capture.groupBy("run_id", "page_no").agg(F.sum("_cards").alias("_page_cards"))
+    in_run = Window.partitionBy("run_id").orderBy("page_no").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    page_offsets = per_page.select(
+        "run_id", "page_no", F.coalesce(F.sum("_page_cards").over(in_run), F.lit(0)).alias("_in_run")
+    )
+    offsets = capture_offsets.join(page_offsets, ["run_id", "page_no"]).select(
+        "run_id", "page_no", "capture_seq", (F.col("_in_run") + F.col("_in_page")).alias("_offset")
+    )
+    yielding = runs.join(per_page.select("run_id").distinct(), "run_id", "left_semi")
     names = naming.name_new_batches(yielding, used_ids).join(
         runs.select("run_id", F.col("started_at").alias("batch_ts")), "run_id"
     )

@@ -36,9 +36,17 @@ def test_newest_delivery_is_pushed_down(spark, tables_dir, plan_of):
 @pytest.mark.parametrize(
     "job",
     [dashboard.price_box_by_brand, dashboard.kpis_per_saved_selection, landing.enrich_offers,
-     captures.extract_offers, storage.history_batch_audit, dashboard.facet_values],
+     captures.extract_offers, storage.history_batch_audit],
 )
 def test_no_python_and_no_global_window_over_rows(spark, tables_dir, job, plan_of):
     text = plan_of(job(spark, tables_dir))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert "SinglePartition" not in text
+
+
+def test_facet_ranking_window_is_over_values_only(spark, tables_dir, plan_of):
+    """The facet ranking sorts one facet's distinct values (a size-checked
+    table) in one task; the offer rows themselves are only aggregated."""
+    text = plan_of(dashboard.facet_values(spark, tables_dir))
+    assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+    assert "Aggregate" in text

@@ -69,18 +69,29 @@ def kpis_per_selection(history: DataFrame, selections: DataFrame) -> DataFrame:
     """Headline figures for many saved selections in one pass over history.
 
     History is first reduced to additive sums per (class, tier, brand,
-    percent), then rolled up with grouping sets so that every combination of
-    "this value" and "any value" exists once. Each selection becomes one row
-    per listed class (or a single "any class" row) and is matched by equality
-    on the three keys; only the percent range remains a join condition. No
+    percent bucket), then rolled up with grouping sets so that every
+    combination of "this value" and "any value" exists once. Selection
+    bounds are whole percents, so a bucket is the whole part of the percent
+    plus a flag for percents that are whole: ``lo <= pct`` holds exactly when
+    ``floor(pct) >= lo``, and ``pct <= hi`` when ``floor(pct) < hi`` or
+    ``pct`` equals ``hi``. That keeps at most a few hundred buckets per key
+    instead of every distinct percent. Each selection becomes one row per
+    listed class (or a single "any class" row) and is matched by equality on
+    the three keys; only the bucket range remains a join condition. No
     selection is compared with raw history rows and there is no cross
     product. Runs one small counting job to size the selections.
     """
-    keys = [_CLASS, _TIER, _BRAND, "discount_pct"]
+    pct = F.col("discount_pct")
+    # NULL, NaN and infinite percents lie in no whole-number range.
+    finite = pct.isNotNull() & ~F.isnan(pct) & (F.abs(pct) < float("inf"))
+    bucketed = history.where(finite).withColumns(
+        {"pct_floor": F.floor(pct).cast("long"), "pct_whole": pct == F.floor(pct)}
+    )
+    keys = [_CLASS, _TIER, _BRAND, "pct_floor", "pct_whole"]
     sums = ["n", "n_priced", "price_sum", "n_pct", "bp_sum"]
-    base = kpi_sums(history.where(F.col("discount_pct").isNotNull()), *keys)
+    base = kpi_sums(bucketed, *keys)
     sets = [
-        [k for k, keep in ((_CLASS, c), (_TIER, t), (_BRAND, b)) if keep] + ["discount_pct"]
+        [k for k, keep in ((_CLASS, c), (_TIER, t), (_BRAND, b)) if keep] + ["pct_floor", "pct_whole"]
         for c in (True, False)
         for t in (True, False)
         for b in (True, False)
@@ -101,8 +112,8 @@ def kpis_per_selection(history: DataFrame, selections: DataFrame) -> DataFrame:
         (F.coalesce(F.size("classes"), F.lit(0)) <= 0).alias("want_any_class"),
         (F.col("tier") == rules.ALL_TIERS).alias("want_any_tier"),
         (F.col("brand") == rules.ALL_BRANDS).alias("want_any_brand"),
-        "pct_lo",
-        "pct_hi",
+        F.col("pct_lo").cast("long").alias("pct_lo"),
+        F.col("pct_hi").cast("long").alias("pct_hi"),
     )
     small = wanted.count() <= SELECTION_BROADCAST_LIMIT
     side = F.broadcast(wanted) if small else wanted
@@ -113,8 +124,9 @@ def kpis_per_selection(history: DataFrame, selections: DataFrame) -> DataFrame:
         rolled[_CLASS].eqNullSafe(side["want_class"]),
         rolled[_TIER].eqNullSafe(side["want_tier"]),
         rolled[_BRAND].eqNullSafe(side["want_brand"]),
-        rolled["discount_pct"] >= side["pct_lo"],
-        rolled["discount_pct"] <= side["pct_hi"],
+        rolled["pct_floor"] >= side["pct_lo"],
+        (rolled["pct_floor"] < side["pct_hi"])
+        | ((rolled["pct_floor"] == side["pct_hi"]) & rolled["pct_whole"]),
     ]
     # Inner join (either side can be broadcast), then the per-selection sums
     # are attached to every selection, so empty selections get zero rows.

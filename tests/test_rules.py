@@ -240,3 +240,22 @@ def test_saved_selections_match_brute_force(spark, enriched):
         chosen = rules.Selection(tuple(sel["classes"]), sel["tier"], sel["brand"], sel["pct_lo"], sel["pct_hi"])
         want = tuple(kpis.headline_kpis(filters.filter_offers(enriched, chosen)).first())
         assert got[sel["selection_id"]] == want, sel["selection_id"]
+
+
+def test_huge_prices_never_fail_a_job(spark):
+    # Made-up rows whose price texts parse to values near the 64-bit limit.
+    big = "R$ 9.000.000.000.000.000.000"
+    raw = spark.createDataFrame(
+        [("b", TS, LANDED_AT, i, "Jaqueta X", "Marca", big, big) for i in range(1, 5)]
+        + [("b", TS, LANDED_AT, 5, "Jaqueta Y", "Marca", "R$ 1", big)],
+        schema.LANDED,
+    )
+    enriched = enrich.enrich_offers(raw)
+    rows = {r["pos"]: r for r in enriched.collect()}
+    assert rows[1]["price"] == 9_000_000_000_000_000_000
+    assert rows[1]["vs_mean"] == "Alta" and rows[5]["vs_mean"] == "Baixa"
+    assert kpis.headline_kpis(enriched).first()["offer_count"] == 5
+    figures = dashboard.brand_figures(enriched).first()
+    assert figures["n"] == 5 and figures["total"] is None
+    stats = boxplot.box_stats(enriched, "brand", F.col("price"), "midpoint").first()
+    assert stats["n"] == 5 and stats["q3"] == 9.0e18

@@ -13,8 +13,9 @@ Two quantile rules are offered, both interpolating between neighbours:
 - ``midpoint``: position ``n p - 0.5`` clamped to ``[0, n - 1]`` (type 5).
 
 At p = 1/4, 1/2 and 3/4 both positions are whole quarters, so quartiles are
-kept as exact integers in quarter units and fences in eighths; floating point
-appears only in the final division.
+kept as exact integers in quarter units and fences in eighths, as wide
+decimals that cannot overflow; floating point appears only in the final
+division.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from vitrine import rules
 from vitrine.operators.joins import join_per_key
 
 _QUARTILES = (("q1", 1), ("median", 2), ("q3", 3))
+_WIDE = "decimal(38,0)"
 
 
 def _position4(n: Column, k: int, method: str) -> Column:
@@ -41,7 +43,7 @@ def value_counts(df: DataFrame, by: str, value: Column) -> DataFrame:
     """Per group and distinct value: its count, running count and the
     group's size. NULL keys and values are skipped."""
     counted = (
-        df.select(F.col(by).alias(by), value.alias("v"))
+        df.select(F.col(by).alias(by), value.cast(_WIDE).alias("v"))
         .where(F.col(by).isNotNull() & F.col("v").isNotNull())
         .groupBy(by, "v")
         .agg(F.count(F.lit(1)).alias("c"))
@@ -112,16 +114,18 @@ def box_stats(
         F.max(F.when(inside, F.col("v"))).alias("hi_in"),
         F.sum(F.when(~inside, F.col("c")).otherwise(0)).alias("n_outliers"),
     )
-    q1 = F.col("q14").cast("double") / (4 * scale)
-    q3 = F.col("q34").cast("double") / (4 * scale)
+    def scaled(col: str, by_quarters: bool) -> Column:
+        return (F.col(col) / F.lit(4 * scale if by_quarters else scale)).cast("double")
+
+    q1, q3 = scaled("q14", True), scaled("q34", True)
     return stats.select(
         by,
         F.col("n").cast("long").alias("n"),
         q1.alias("q1"),
-        (F.col("median4").cast("double") / (4 * scale)).alias("median"),
+        scaled("median4", True).alias("median"),
         q3.alias("q3"),
-        F.least(F.col("lo_in").cast("double") / scale, q1).alias("whisker_lo"),
-        F.greatest(F.col("hi_in").cast("double") / scale, q3).alias("whisker_hi"),
+        F.least(scaled("lo_in", False), q1).alias("whisker_lo"),
+        F.greatest(scaled("hi_in", False), q3).alias("whisker_hi"),
         F.col("n_outliers").cast("long").alias("n_outliers"),
     )
 
@@ -138,7 +142,7 @@ def outlier_rows(
     """
     counts = value_counts(df, by, value)
     fences = _fences8(quartiles4(counts, by, method)).select(by, "lower8", "upper8")
-    rows = df.withColumn("_v8", value * 8).where(F.col(by).isNotNull() & F.col("_v8").isNotNull())
+    rows = df.withColumn("_v8", value.cast(_WIDE) * 8).where(F.col(by).isNotNull() & F.col("_v8").isNotNull())
     joined = join_per_key(rows, fences, [by], "inner")
     side = F.when(F.col("_v8") < F.col("lower8"), "low").when(F.col("_v8") > F.col("upper8"), "high")
     return joined.withColumn("side", side).where(F.col("side").isNotNull()).drop(

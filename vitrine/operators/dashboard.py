@@ -33,11 +33,15 @@ def tier_share(selected: DataFrame) -> DataFrame:
 
 def brand_figures(selected: DataFrame) -> DataFrame:
     """Per non-NULL brand text: rows ``n`` and price sum ``total``; one
-    aggregation serves both brand charts."""
+    aggregation serves both brand charts. The sum is exact; a total beyond
+    the 64-bit range is NULL rather than a failed job."""
     return (
         selected.where(F.col("brand").isNotNull())
         .groupBy("brand")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("total"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.col("price").cast("decimal(38,0)")).try_cast("long").alias("total"),
+        )
     )
 
 

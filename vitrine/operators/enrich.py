@@ -4,9 +4,9 @@ comparison with the mean price of the offer's delivery.
 A delivery is one landed file of a batch, keyed ``(batch_id, landed_at)``.
 The mean belongs to the delivery: it is aggregated per delivery (partial
 aggregation before the shuffle, so a delivery holding a large share of all
-rows costs no single task more than its partial sums) and joined back. The
-per-delivery table is small; adaptive execution broadcasts it when its
-measured size allows, and otherwise splits hot keys of the sort-merge join.
+rows costs no single task more than its partial sums) and joined back with
+a size-checked broadcast (``operators.joins.join_per_key``), so the offer
+rows themselves are never shuffled by delivery.
 """
 
 from __future__ import annotations
@@ -17,8 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine import rules, schema
-from vitrine.operators.joins import join_per_key
-from vitrine.operators.parallelism import spread
 from vitrine.functions import (
     classify_product,
     clean_product,
@@ -28,6 +26,8 @@ from vitrine.functions import (
     parse_price,
     price_tier,
 )
+from vitrine.operators.joins import join_per_key
+from vitrine.operators.parallelism import spread
 
 DELIVERY_KEYS = ("batch_id", "landed_at")
 
@@ -55,11 +55,12 @@ def with_discounts(df: DataFrame) -> DataFrame:
 
 
 def batch_mean_price(parsed: DataFrame, keys: Sequence[str] = DELIVERY_KEYS) -> DataFrame:
-    """Per delivery: rows, non-null prices, their sum and unrounded mean."""
+    """Per delivery: rows, non-null prices, their exact sum (a wide decimal,
+    which cannot overflow) and unrounded mean."""
     return parsed.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count("price").alias("n_priced"),
-        F.sum("price").alias("price_sum"),
+        F.sum(F.col("price").cast("decimal(38,0)")).alias("price_sum"),
         F.avg("price").alias("mean_price"),
     )
 
@@ -73,9 +74,7 @@ def flag_with_means(labelled: DataFrame, means: DataFrame, keys: Sequence[str] =
     """
     sums = means.select(*keys, "n_priced", "price_sum")
     joined = join_per_key(labelled, sums, list(keys), "left")
-    above = F.col("price").cast("decimal(38,0)") * F.col("n_priced") > F.col(
-        "price_sum"
-    ).cast("decimal(38,0)")
+    above = F.col("price").cast("decimal(38,0)") * F.col("n_priced") > F.col("price_sum")
     flag = F.when(above, rules.ABOVE_MEAN).otherwise(rules.NOT_ABOVE_MEAN)
     return joined.withColumn("vs_mean", flag).drop("n_priced", "price_sum")
 

@@ -15,20 +15,22 @@ from vitrine.functions import group_thousands, pct_to_bp
 
 
 def _div(a: Column, b: Column) -> Column:
-    """Integer division truncated toward zero; NULL when ``b`` is 0 or NULL."""
-    return F.call_function("div", a, F.when(b != 0, b))
+    """Integer division truncated toward zero; NULL when ``b`` is 0 or NULL
+    or the quotient does not fit a 64-bit integer."""
+    return F.call_function("div", a, F.when(b != 0, b).cast("decimal(38,0)")).try_cast("long")
 
 
 def kpi_sums(df: DataFrame, *group_cols: str) -> DataFrame:
     """Additive partial figures per group: rows, priced rows, price sum,
-    percent-carrying rows and basis-point sum."""
+    percent-carrying rows and basis-point sum. Sums are wide decimals, exact
+    and safe from overflow whatever the number of rows."""
     bp = pct_to_bp(F.col("discount_pct"))
     return (df.groupBy(*group_cols) if group_cols else df.groupBy()).agg(
         F.count(F.lit(1)).alias("n"),
         F.count("price").alias("n_priced"),
-        F.sum("price").alias("price_sum"),
+        F.sum(F.col("price").cast("decimal(38,0)")).alias("price_sum"),
         F.count(bp).alias("n_pct"),
-        F.sum(bp).alias("bp_sum"),
+        F.sum(bp.cast("decimal(38,0)")).alias("bp_sum"),
     )
 
 

@@ -80,3 +80,22 @@ def test_headline_stream(spark, request, which, tmp_path):
     assert_same(kpis.read_headline(spark, out), con, dashboard.HEADLINE_KPIS_SQL)
     kpis.headline_stream(spark, hist, out, ckpt, max_files_per_trigger=3)
     assert_same(kpis.read_headline(spark, out), con, dashboard.HEADLINE_KPIS_SQL)
+
+
+def test_ingest_csv_landing(spark, tables_dir, tmp_path):
+    """Landed CSV batches (delivery time = file time) stream into the store."""
+    from vitrine import schema
+    from vitrine.operators import deliveries, enrich
+    from vitrine.sources import landing
+
+    raw = spark.read.parquet(f"{tables_dir}/landed_offers.parquet")
+    latest = deliveries.latest_per_batch(raw, "landed_at")
+    folder = str(tmp_path / "landing")
+    landing.write_raw_batches(latest, folder)
+    store = str(tmp_path / "store")
+    ingest.ingest_landed(
+        spark, folder, store, str(tmp_path / "ckpt"), pattern="*.csv", fmt="csv",
+        options=landing.READ_OPTIONS, file_schema=schema.RAW_BATCH, max_files_per_trigger=20,
+    )
+    want = enrich.enrich_offers(latest).drop("landed_at")
+    assert spark_rows(history_store.read_history(spark, store)) == spark_rows(want)

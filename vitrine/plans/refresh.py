@@ -7,7 +7,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vitrine.operators import deliveries, enrich, history
 from vitrine.plans.captures import landed_batch_rows
@@ -15,14 +14,6 @@ from vitrine.session import work_area
 from vitrine.sources import catalog, csv_outputs, history_store, landing, tables
 
 
-def read_landing_with_time(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Landing CSV rows with ``landed_at``, the file's modification time."""
-    rows = landing.read_raw_batches(spark, landing_dir)
-    return rows.withColumn(
-        "landed_at", F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    )
-
-
 def refresh(
     pages: DataFrame,
     runs: DataFrame,
@@ -49,7 +40,9 @@ def refresh(
         used = used.unionByName(also_used.select("batch_id"))
     rows = landed_batch_rows(pages, runs, used)
     written = landing.write_raw_batches(rows, landing_dir).select("batch_id").distinct()
-    landed = read_landing_with_time(spark, landing_dir).join(written, "batch_id", "left_semi")
+    landed = landing.read_raw_batches_with_time(spark, landing_dir).join(
+        written, "batch_id", "left_semi"
+    )
     latest = deliveries.latest_per_batch(landed, "landed_at")
     history_store.replace_batches(enrich.enrich_offers(latest), store)
     stored = history_store.read_history(spark, store)

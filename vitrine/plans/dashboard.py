@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vitrine import rules
 from vitrine.functions import pct_to_bp
-from vitrine.operators import boxplot, dashboard, filters, kpis
+from vitrine.operators import boxplot, dashboard, filters, kpis, report
 from vitrine.sources import tables
 
 DEFAULT = rules.DEFAULT_SELECTION
@@ -312,6 +312,4 @@ PRICE_OUTLIER_ROWS_SQL = _outlier_sql(
 
 def offer_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole dashboard report for the default selection, stacked."""
-    from vitrine.operators import report
-
     return report.stack_report(report.offer_report(tables.offer_history(spark, tables_dir)))

@@ -259,3 +259,14 @@ def test_huge_prices_never_fail_a_job(spark):
     assert figures["n"] == 5 and figures["total"] is None
     stats = boxplot.box_stats(enriched, "brand", F.col("price"), "midpoint").first()
     assert stats["n"] == 5 and stats["q3"] == 9.0e18
+
+
+def test_latest_delivery_enrichment_in_one_pass(spark, odd_dir):
+    from vitrine.operators import deliveries
+    from vitrine.sources import tables
+
+    landed = tables.landed_offers(spark, odd_dir)
+    one_pass = enrich.enrich_latest_deliveries(landed)
+    two_steps = enrich.enrich_offers(deliveries.latest_per_batch(landed, "landed_at"))
+    key = repr
+    assert sorted(map(tuple, one_pass.collect()), key=key) == sorted(map(tuple, two_steps.collect()), key=key)

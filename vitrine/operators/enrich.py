@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine import rules, schema
@@ -65,7 +65,9 @@ def batch_mean_price(parsed: DataFrame, keys: Sequence[str] = DELIVERY_KEYS) ->
     )
 
 
-def flag_with_means(labelled: DataFrame, means: DataFrame, keys: Sequence[str] = DELIVERY_KEYS) -> DataFrame:
+def flag_with_means(
+    labelled: DataFrame, means: DataFrame, keys: Sequence[str] = DELIVERY_KEYS, how: str = "left"
+) -> DataFrame:
     """Add ``vs_mean`` from per-delivery sums (``n_priced``, ``price_sum``).
 
     The comparison is exact (``price * n_priced > price_sum`` in decimal), so
@@ -73,7 +75,7 @@ def flag_with_means(labelled: DataFrame, means: DataFrame, keys: Sequence[str] =
     per-delivery table is joined with a size-checked broadcast.
     """
     sums = means.select(*keys, "n_priced", "price_sum")
-    joined = join_per_key(labelled, sums, list(keys), "left")
+    joined = join_per_key(labelled, sums, list(keys), how)
     above = F.col("price").cast("decimal(38,0)") * F.col("n_priced") > F.col("price_sum")
     flag = F.when(above, rules.ABOVE_MEAN).otherwise(rules.NOT_ABOVE_MEAN)
     return joined.withColumn("vs_mean", flag).drop("n_priced", "price_sum")
@@ -118,3 +120,22 @@ def enrich_with_means(raw: DataFrame, means: DataFrame, keys: Sequence[str] = DE
     """Enrich ``raw`` using per-delivery sums computed elsewhere (for example
     over whole deliveries when ``raw`` holds only some of their rows)."""
     return _history_order(flag_with_means(label_offers(raw), means, keys), raw.columns)
+
+
+def enrich_latest_deliveries(raw: DataFrame, keys: Sequence[str] = DELIVERY_KEYS) -> DataFrame:
+    """Enrich only the latest delivery of every batch, in one pass.
+
+    Per-delivery sums are aggregated once; a window over each batch's
+    deliveries (one row per delivery, never per offer) keeps the latest, and
+    a single size-checked join both selects that delivery's rows and
+    attaches its sums. Equal to ``enrich_offers`` over the rows of each
+    batch's latest delivery.
+    """
+    batch, time = keys
+    labelled = label_offers(raw)
+    per_delivery = batch_mean_price(labelled, keys)
+    latest = per_delivery.withColumn(
+        "_latest", F.max(time).over(Window.partitionBy(batch))
+    ).where(F.col(time) == F.col("_latest"))
+    flagged = flag_with_means(labelled, latest, keys, "inner")
+    return _history_order(flagged, raw.columns)

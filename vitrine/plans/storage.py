@@ -108,16 +108,12 @@ def dedupe_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history_store.read_history(spark, store)
 
 
-def _latest_deliveries(landed: DataFrame) -> DataFrame:
-    return deliveries.latest_per_batch(landed, "landed_at")
-
-
 def rebuild_history_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge all landed batches into the store: each landed batch's latest
     delivery, enriched, replaces that batch; other batches stay."""
     landed = tables.landed_offers(spark, tables_dir)
     store = _adopted_store(spark, tables_dir, landed)
-    history_store.replace_batches(enrich.enrich_offers(_latest_deliveries(landed)), store)
+    history_store.replace_batches(enrich.enrich_latest_deliveries(landed), store)
     return history_store.read_history(spark, store)
 
 
@@ -136,9 +132,9 @@ def reprocess_landed_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     enriched, replaces its rows in the store."""
     landed = tables.landed_offers(spark, tables_dir)
     batch_id = largest_landed_batch(landed)
-    rows = _latest_deliveries(landed.where(F.col("batch_id") == F.lit(batch_id)))
+    rows = landed.where(F.col("batch_id") == F.lit(batch_id))
     store = _adopted_store(spark, tables_dir, rows)
-    history_store.replace_batches(enrich.enrich_offers(rows), store)
+    history_store.replace_batches(enrich.enrich_latest_deliveries(rows), store)
     return history_store.read_history(spark, store)
 
 

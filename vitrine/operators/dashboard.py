@@ -101,8 +101,12 @@ def facet_values(history: DataFrame) -> DataFrame:
     ).select("fv.facet", "fv.value", "first_seen")
     firsts = stacked.groupBy("facet", "value").agg(F.min("first_seen").alias("first_seen"))
     order = [F.col("first_seen").asc(), F.col("value").asc_nulls_first()]
+    # One small job sizes all facets (three rows reach the driver).
+    sizes = {r["facet"]: r["n"] for r in firsts.groupBy("facet").agg(F.count(F.lit(1)).alias("n")).collect()}
     ranked = None
     for name in FACETS:
-        part = rank_rows(firsts.where(F.col("facet") == name), order, "first_rank")
+        part = rank_rows(
+            firsts.where(F.col("facet") == name), order, "first_rank", known_rows=sizes.get(name, 0)
+        )
         ranked = part if ranked is None else ranked.unionByName(part)
     return ranked.select("facet", "value", F.col("first_rank").cast("int"))

@@ -28,12 +28,15 @@ def rank_rows(
     order: Sequence[Column],
     name: str = "rank",
     single_task_limit: int = SINGLE_TASK_RANK_LIMIT,
+    known_rows: int | None = None,
 ) -> DataFrame:
     """Add ``name``: 1, 2, ... over ``order``, which should be a total order.
 
-    Runs one counting job, plus a checkpoint when the table is large.
+    Runs one counting job (unless ``known_rows`` gives the size), plus a
+    checkpoint when the table is large.
     """
-    if df.count() <= single_task_limit:
+    rows = df.count() if known_rows is None else known_rows
+    if rows <= single_task_limit:
         return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
     return _distributed_rank(df, order, name)
 

@@ -142,7 +142,9 @@ def outlier_rows(
     """
     counts = value_counts(df, by, value)
     fences = _fences8(quartiles4(counts, by, method)).select(by, "lower8", "upper8")
-    rows = df.withColumn("_v8", value.cast(_WIDE) * 8).where(F.col(by).isNotNull() & F.col("_v8").isNotNull())
+    rows = df.withColumn("_v8", value.cast(_WIDE) * 8).where(
+        F.col(by).isNotNull() & F.col("_v8").isNotNull()
+    )
     joined = join_per_key(rows, fences, [by], "inner")
     side = F.when(F.col("_v8") < F.col("lower8"), "low").when(F.col("_v8") > F.col("upper8"), "high")
     return joined.withColumn("side", side).where(F.col("side").isNotNull()).drop(

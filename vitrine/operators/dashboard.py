@@ -102,7 +102,8 @@ def facet_values(history: DataFrame) -> DataFrame:
     firsts = stacked.groupBy("facet", "value").agg(F.min("first_seen").alias("first_seen"))
     order = [F.col("first_seen").asc(), F.col("value").asc_nulls_first()]
     # One small job sizes all facets (three rows reach the driver).
-    sizes = {r["facet"]: r["n"] for r in firsts.groupBy("facet").agg(F.count(F.lit(1)).alias("n")).collect()}
+    per_facet = firsts.groupBy("facet").agg(F.count(F.lit(1)).alias("n"))
+    sizes = {r["facet"]: r["n"] for r in per_facet.collect()}
     ranked = None
     for name in FACETS:
         part = rank_rows(

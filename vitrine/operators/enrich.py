@@ -116,7 +116,9 @@ def enrich_offers(raw: DataFrame, keys: Sequence[str] = DELIVERY_KEYS) -> DataFr
     return _history_order(flag_above_batch_mean(labelled, keys), raw.columns)
 
 
-def enrich_with_means(raw: DataFrame, means: DataFrame, keys: Sequence[str] = DELIVERY_KEYS) -> DataFrame:
+def enrich_with_means(
+    raw: DataFrame, means: DataFrame, keys: Sequence[str] = DELIVERY_KEYS
+) -> DataFrame:
     """Enrich ``raw`` using per-delivery sums computed elsewhere (for example
     over whole deliveries when ``raw`` holds only some of their rows)."""
     return _history_order(flag_with_means(label_offers(raw), means, keys), raw.columns)

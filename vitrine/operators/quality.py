@@ -49,7 +49,8 @@ def raw_batch_quality(raw: DataFrame, late_after_hours: int = rules.LATE_AFTER_H
         (F.sum("_copies") - F.count(F.lit(1))).alias("n_repeated"),
         F.max("batch_ts").alias("_batch_ts"),
     )
-    late = F.col("landed_at") > F.col("_batch_ts") + F.make_dt_interval(F.lit(0), F.lit(late_after_hours))
+    allowed = F.make_dt_interval(F.lit(0), F.lit(late_after_hours))
+    late = F.col("landed_at") > F.col("_batch_ts") + allowed
     return per_delivery.select(
         *DELIVERY_KEYS,
         *[F.col(c).cast("long").alias(c) for c in ["n_rows", *flags, "n_repeated"]],

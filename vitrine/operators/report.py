@@ -13,7 +13,9 @@ from vitrine.operators import boxplot, dashboard, filters, kpis
 from vitrine.rules import Selection
 
 
-def offer_report(history: DataFrame, selection: Selection = rules.DEFAULT_SELECTION) -> dict[str, DataFrame]:
+def offer_report(
+    history: DataFrame, selection: Selection = rules.DEFAULT_SELECTION
+) -> dict[str, DataFrame]:
     """Facets over all history, then the figures of the selection. Brand
     charts appear only when no single brand is selected."""
     selected = filters.filter_offers(history, selection)
@@ -52,7 +54,10 @@ def _long(df: DataFrame, section: str, item, rank, metrics: list[str]) -> DataFr
 def stack_report(parts: dict[str, DataFrame]) -> DataFrame:
     """One long table holding every part of the report."""
     pieces = [
-        _long(parts["facets"], "facets", F.concat_ws("=", "facet", "value"), F.col("first_rank"), ["first_rank"]),
+        _long(
+            parts["facets"], "facets", F.concat_ws("=", "facet", "value"), F.col("first_rank"),
+            ["first_rank"],
+        ),
         _long(parts["kpis"], "kpis", None, None, ["mean_price", "mean_discount", "offer_count"]),
         _long(parts["tier_share"], "tier_share", F.col("price_tier"), None, ["n", "share"]),
         _long(parts["top_savings"], "top_savings", F.col("product"), F.col("rank"), ["saving"]),
@@ -64,8 +69,8 @@ def stack_report(parts: dict[str, DataFrame]) -> DataFrame:
         _long(parts["price_box"], "price_box", F.col("brand"), None, _BOX_METRICS),
     ]
     if "brands_by_count" in parts:
-        pieces.append(_long(parts["brands_by_count"], "brands_by_count", F.col("brand"), F.col("rank"), ["n"]))
-        pieces.append(_long(parts["brands_by_total"], "brands_by_total", F.col("brand"), F.col("rank"), ["total"]))
+        for name, metric in (("brands_by_count", "n"), ("brands_by_total", "total")):
+            pieces.append(_long(parts[name], name, F.col("brand"), F.col("rank"), [metric]))
     out = pieces[0]
     for piece in pieces[1:]:
         out = out.unionByName(piece)

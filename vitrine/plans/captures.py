@@ -139,4 +139,5 @@ def write_raw_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 WRITE_RAW_BATCH_SQL = """
 SELECT batch_id, batch_ts, pos, product, brand, price_text, original_price_text FROM landed_offers
-WHERE (batch_id, landed_at) IN (SELECT (batch_id, max(landed_at)) FROM landed_offers GROUP BY batch_id)"""
+WHERE (batch_id, landed_at) IN
+  (SELECT (batch_id, max(landed_at)) FROM landed_offers GROUP BY batch_id)"""

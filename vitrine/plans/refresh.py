@@ -49,7 +49,8 @@ def refresh(
     new = stored.join(written, "batch_id", "left_semi")
     if not stored.isEmpty():
         batch_id, batch_ts = deliveries.newest_key(stored, "batch_ts")
-        csv_outputs.write_snapshot(deliveries.rows_of(stored, batch_id, "batch_ts", batch_ts), snapshot_path)
+        newest = deliveries.rows_of(stored, batch_id, "batch_ts", batch_ts)
+        csv_outputs.write_snapshot(newest, snapshot_path)
     csv_outputs.append_csv_log(new, log_path)
     catalog.publish_table(history.serving_projection(new), database, table, table_location)
     return new

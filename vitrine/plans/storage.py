@@ -206,7 +206,8 @@ def latest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 _H = ", ".join(schema.HISTORY_COLUMNS)
 _H_SECONDS = _H.replace("batch_ts", "date_trunc('second', batch_ts) AS batch_ts")
 _LATEST_DELIVERIES = """(SELECT * FROM landed_offers
-  WHERE (batch_id, landed_at) IN (SELECT (batch_id, max(landed_at)) FROM landed_offers GROUP BY batch_id))"""
+  WHERE (batch_id, landed_at) IN
+    (SELECT (batch_id, max(landed_at)) FROM landed_offers GROUP BY batch_id))"""
 
 
 def _enriched_history_sql(source: str) -> str:

@@ -89,3 +89,20 @@ def test_csv_log_appends_each_run(spark, tmp_path):
     eight = str(tmp_path / "log8")
     csv_outputs.append_csv_log(batch, eight, layout="eight")
     assert csv_outputs.read_csv_log(spark, eight, layout="eight").count() == 6
+
+
+def test_serving_table_is_created_once_and_appended(spark, tmp_path):
+    from vitrine import rules
+    from vitrine.operators import history
+    from vitrine.sources import catalog
+
+    serving = history.serving_projection(_enriched(spark, "b9", 4))
+    location = str(tmp_path / "serving")
+    full = catalog.publish_table(serving, "vitrine_test", "serving_once", location)
+    catalog.publish_table(serving, "vitrine_test", "serving_once", location)
+    table = spark.table(full)
+    assert table.count() == 8
+    assert [f.name for f in table.schema.fields] == schema.SERVING_COLUMNS
+    spark.sql(f"INSERT INTO {full} (product, price) VALUES ('x', 1.0)")
+    row = spark.table(full).where(F.col("product") == "x").first()
+    assert row["product_class"] == rules.SERVING_CLASS_DEFAULT

@@ -13,19 +13,23 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _text(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def create_serving_table(
     spark: SparkSession, database: str, table: str, location: str | None = None
 ) -> str:
     """Create the database and the table when absent; return its full name."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
-    default = rules.SERVING_CLASS_DEFAULT.replace("'", "\\'")
     columns = ", ".join(
         f"{_quote(f.name)} {f.dataType.simpleString().upper()}"
-        + (f" DEFAULT '{default}'" if f.name == "product_class" else "")
+        + (f" DEFAULT {_text(rules.SERVING_CLASS_DEFAULT)}" if f.name == "product_class" else "")
         for f in schema.SERVING.fields
     )
     full = f"{_quote(database)}.{_quote(table)}"
-    where = f" LOCATION '{location}'" if location else ""
+    where = f" LOCATION {_text(location)}" if location else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({columns}) USING parquet{where}")
     return full
 

@@ -149,6 +149,22 @@ def test_stability_cut(spark, counts, kept):
     assert sorted(r["capture_seq"] for r in out.collect()) == kept
 
 
+def test_stability_cut_with_gaps_and_late_start(spark):
+    rows = [
+        # page 1: numbered with a gap; 4 follows 2 and repeats its count
+        (1, 1, 1, 2), (1, 1, 2, 3), (1, 1, 4, 3), (1, 1, 5, 5),
+        # page 2: numbering starts at 3; the count before the first is 0
+        (1, 2, 3, 2), (1, 2, 4, 2), (1, 2, 5, 7),
+        # page 3: first capture has no cards
+        (2, 1, 1, 0), (2, 1, 2, 4),
+        # page 4: a shrinking count does not stop the page
+        (2, 2, 1, 3), (2, 2, 2, 1), (2, 2, 3, 2),
+    ]
+    counts = spark.createDataFrame(rows, "run_id long, page_no int, capture_seq int, n_cards int")
+    kept = sorted(tuple(r)[:3] for r in captures.captures_until_stable(counts).collect())
+    assert kept == [(1, 1, 1), (1, 1, 2), (1, 2, 3), (2, 2, 1), (2, 2, 2), (2, 2, 3)]
+
+
 def test_alignment_shifts_values(spark):
     lists = spark.createDataFrame(
         [(1, 1, 1, ["a", "b", "c"], ["x", "y", "z"], ["1", "2", "3"], ["o1", "o3"]),

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from vitrine import rules
 from vitrine.functions.html import card_field_texts, card_fields, strip_non_content
+from vitrine.operators.joins import join_per_key
 from vitrine.operators.parallelism import spread
 
 CAPTURE_KEYS = ["run_id", "page_no", "capture_seq"]
+PAGE_KEYS = ["run_id", "page_no"]
 FIELD_LISTS = list(rules.CARD_FIELD_COMPONENTS)  # products, brands, prices, originals
 
 
@@ -35,14 +37,10 @@ def cards_per_capture(pages: DataFrame) -> DataFrame:
     return pages.select(*CAPTURE_KEYS, F.size(products).cast("int").alias("n_cards"))
 
 
-def captures_until_stable(counts: DataFrame) -> DataFrame:
-    """Keep each page's captures before its first unchanged card count.
-
-    ``counts`` holds ``run_id, page_no, capture_seq, n_cards`` and any other
-    columns, which are kept. The window holds the captures of one page (its
-    scrolls); its sort spills to disk if a page ever has many.
-    """
-    page = Window.partitionBy("run_id", "page_no").orderBy("capture_seq")
+def _cut_by_window(counts: DataFrame) -> DataFrame:
+    """The stability cut with a window per page, for pages whose capture
+    numbers have gaps (the window finds each capture's predecessor)."""
+    page = Window.partitionBy(*PAGE_KEYS).orderBy("capture_seq")
     previous = F.lag("n_cards", 1, 0).over(page)
     stopped = F.max(F.when(F.col("n_cards") == previous, 1).otherwise(0)).over(
         page.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -50,23 +48,66 @@ def captures_until_stable(counts: DataFrame) -> DataFrame:
     return counts.withColumn("_stopped", stopped).where(F.col("_stopped") == 0).drop("_stopped")
 
 
-def page_field_lists(pages: DataFrame) -> DataFrame:
-    """Field lists of every capture, parsed once.
+def stable_capture_keys(counts: DataFrame) -> DataFrame:
+    """Keys of the captures kept by the stability cut.
+
+    For a page numbered without gaps, the previous capture of ``seq`` is
+    ``seq - 1``: it is found by an equi-join on the unique capture key, so a
+    page with very many captures is spread over the whole cluster like any
+    other. The first unchanged count of each page is a partial ``min``, and
+    the per-page table (first capture, stop) is joined back with a
+    size-checked broadcast. Pages with gaps in their numbering, if any, use
+    a window over that page's captures instead.
+    """
+    narrow = counts.select(*CAPTURE_KEYS, "n_cards")
+    first = F.min("capture_seq")
+    pages = narrow.groupBy(*PAGE_KEYS).agg(
+        first.alias("_first"),
+        (F.max("capture_seq") - first + 1 == F.count(F.lit(1))).alias("_dense"),
+    )
+    paged = join_per_key(narrow, pages, PAGE_KEYS, "inner")
+    dense = paged.where(F.col("_dense")).withColumn("_seq", F.col("capture_seq").cast("long"))
+    previous = dense.select(
+        *PAGE_KEYS, (F.col("_seq") + 1).alias("_seq"), F.col("n_cards").alias("_prev")
+    )
+    linked = dense.join(previous, [*PAGE_KEYS, "_seq"], "left")
+    prev_cards = F.when(F.col("capture_seq") == F.col("_first"), F.lit(0)).otherwise(F.col("_prev"))
+    stops = (
+        linked.where(F.col("n_cards") == prev_cards)
+        .groupBy(*PAGE_KEYS)
+        .agg(F.min("capture_seq").alias("_stop"))
+    )
+    kept_dense = join_per_key(dense, stops, PAGE_KEYS, "left").where(
+        F.col("_stop").isNull() | (F.col("capture_seq") < F.col("_stop"))
+    )
+    gappy = paged.where(~F.col("_dense")).select(*CAPTURE_KEYS, "n_cards")
+    kept_gappy = _cut_by_window(gappy)
+    return kept_dense.select(*CAPTURE_KEYS).unionByName(kept_gappy.select(*CAPTURE_KEYS))
+
+
+def captures_until_stable(counts: DataFrame) -> DataFrame:
+    """Keep each page's captures before its first unchanged card count.
 
-    When the scan arrives in too few partitions to parse in parallel, the
-    markup is first spread by page, a partitioning the stability window
-    reuses; otherwise the window's own shuffle moves the parsed lists, which
-    are much smaller than the markup.
+    ``counts`` holds ``run_id, page_no, capture_seq, n_cards`` and any other
+    columns, which are kept. Rows are matched to the kept keys by a
+    semi-join on the unique capture key.
     """
-    return card_field_lists(spread(pages, "run_id", "page_no"))
+    return counts.join(stable_capture_keys(counts), CAPTURE_KEYS, "left_semi")
+
+
+def page_field_lists(pages: DataFrame) -> DataFrame:
+    """Field lists of every capture; when the scan arrives in too few
+    partitions to parse in parallel, the markup is spread first."""
+    return card_field_lists(spread(pages))
 
 
 def kept_field_lists(pages: DataFrame) -> DataFrame:
-    """Field lists of the kept captures only. The stability cut runs over
-    the lists themselves (card count = number of products), so the markup is
-    parsed once and no second pass or join is needed."""
-    lists = page_field_lists(pages).withColumn("n_cards", F.size("products").cast("int"))
-    return captures_until_stable(lists).drop("n_cards")
+    """Field lists of the kept captures only. The cut runs on card counts
+    (a cheap count of description elements), then a semi-join on the unique
+    capture key keeps the lists of kept captures."""
+    spread_pages = spread(pages)
+    kept = stable_capture_keys(cards_per_capture(spread_pages))
+    return card_field_lists(spread_pages).join(kept, CAPTURE_KEYS, "left_semi")
 
 
 def with_lengths(lists: DataFrame) -> DataFrame:
@@ -120,7 +161,7 @@ def misaligned_captures(pages: DataFrame) -> DataFrame:
 
 def run_rows(pages: DataFrame) -> DataFrame:
     """Per run with pages: offer rows yielded by its kept captures."""
-    kept = captures_until_stable(cards_per_capture(spread(pages, "run_id", "page_no")))
+    kept = captures_until_stable(cards_per_capture(spread(pages)))
     return kept.groupBy("run_id").agg(F.sum("n_cards").cast("long").alias("n_rows"))
 
 

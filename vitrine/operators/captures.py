@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vitrine import rules
 from vitrine.functions.html import card_field_texts, card_fields, strip_non_content
-from vitrine.operators.joins import join_per_key
+from vitrine.operators.joins import freeze, join_per_key
 from vitrine.operators.parallelism import spread
 
 CAPTURE_KEYS = ["run_id", "page_no", "capture_seq"]
@@ -59,7 +59,8 @@ def stable_capture_keys(counts: DataFrame) -> DataFrame:
     size-checked broadcast. Pages with gaps in their numbering, if any, use
     a window over that page's captures instead.
     """
-    narrow = counts.select(*CAPTURE_KEYS, "n_cards")
+    # Four integers per capture, reused by every step below: kept once.
+    narrow = freeze(counts.select(*CAPTURE_KEYS, "n_cards"))
     first = F.min("capture_seq")
     pages = narrow.groupBy(*PAGE_KEYS).agg(
         first.alias("_first"),

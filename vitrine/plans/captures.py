@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators import captures, deliveries, naming
 from vitrine.operators.joins import join_per_key
+from vitrine.operators.ranking import rank_rows
 from vitrine.session import work_area
 from vitrine.sources import landing, tables
 
@@ -68,41 +69,34 @@ def landed_batch_rows(pages: DataFrame, runs: DataFrame, used_ids: DataFrame) ->
     ``used_ids`` is reused, with ``pos`` numbering a batch's rows 1..n by
     page, capture and card, and ``batch_ts`` the run's start.
 
-    ``pos`` is the card number plus the cards of earlier captures of the same
-    page plus the cards of earlier pages of the run: two running sums, one
-    over a page's captures and one over a run's page totals, so no window
-    ever holds a run's cards or captures.
+    ``pos`` is the row's position in the order (run, page, capture, card)
+    over all runs, from the size-checked ``rank_rows``, minus the rows of
+    earlier runs; no window holds a run's rows unless the whole table is
+    within the single-task limit.
     """
     rows = captures.extract_offers(pages)
-    per_capture = rows.groupBy("run_id", "page_no", "capture_seq").agg(
-        F.count(F.lit(1)).alias("_cards")
+    per_run = rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("_rows"))
+    # One row per run: the rows of all earlier runs.
+    run_offsets = per_run.select(
+        "run_id",
+        F.coalesce(
+            F.sum("_rows").over(
+                Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ).alias("_before"),
     )
-    in_page = Window.partitionBy("run_id", "page_no").orderBy("capture_seq").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    capture_offsets = per_capture.withColumn(
-        "_in_page", F.coalesce(F.sum("_cards").over(in_page), F.lit(0))
-    )
-    per_page = per_capture.groupBy("run_id", "page_no").agg(F.sum("_cards").alias("_page_cards"))
-    in_run = Window.partitionBy("run_id").orderBy("page_no").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    page_offsets = per_page.select(
-        "run_id", "page_no", F.coalesce(F.sum("_page_cards").over(in_run), F.lit(0)).alias("_in_run")
-    )
-    offsets = capture_offsets.join(page_offsets, ["run_id", "page_no"]).select(
-        "run_id", "page_no", "capture_seq", (F.col("_in_run") + F.col("_in_page")).alias("_offset")
-    )
-    yielding = runs.join(per_page.select("run_id").distinct(), "run_id", "left_semi")
+    order = [F.col(c).asc() for c in ("run_id", "page_no", "capture_seq", "card_no")]
+    ranked = rank_rows(rows, order, "_position")
+    yielding = runs.join(per_run.select("run_id"), "run_id", "left_semi")
     names = naming.name_new_batches(yielding, used_ids).join(
         runs.select("run_id", F.col("started_at").alias("batch_ts")), "run_id"
-    )
-    numbered = rows.join(offsets, ["run_id", "page_no", "capture_seq"])
-    named = join_per_key(numbered, names, ["run_id"], "inner")
+    ).join(run_offsets, "run_id")
+    named = join_per_key(ranked, names, ["run_id"], "inner")
     return named.select(
         "batch_id",
         "batch_ts",
-        (F.col("_offset") + F.col("card_no")).cast("long").alias("pos"),
+        (F.col("_position") - F.col("_before")).cast("long").alias("pos"),
         "product",
         "brand",
         "price_text",

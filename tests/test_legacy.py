@@ -1,4 +1,4 @@
-"""Original-layout files: raw captures in, enriched exports out and back.
+"""Portuguese-header files: raw captures in, enriched exports out and back.
 File contents are made up for the tests."""
 
 from __future__ import annotations

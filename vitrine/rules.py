@@ -1,7 +1,8 @@
 """Business constants: placeholders, price tiers, product classes, defaults.
 
-Every value that must match the behaviour of the original offer workflow is
-stated here once, in plain text, so that the column rules stay parameters.
+Every value the offer rules depend on (placeholder texts, tier bounds and
+labels, class words, switch-off values, formats) is stated here once, in
+plain text, so that the column rules stay parameters.
 """
 
 from __future__ import annotations

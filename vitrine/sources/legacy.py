@@ -1,5 +1,5 @@
-"""Files in the layout of the original offer workflow, so that its existing
-raw captures and enriched exports can be read and written.
+"""Files in the Portuguese-header CSV layout of earlier offer exports, so
+that existing raw captures and enriched exports can be read and written.
 
 Raw files hold four text columns under Portuguese headers and are named by
 batch (``<batch>.csv``); enriched files hold ten columns with the processing
@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from vitrine import rules, schema
 from vitrine.sources.landing import CSV_OPTIONS, READ_OPTIONS
 
-# Column headers of the original files, in file order, each with our name.
+# Column headers of the Portuguese-header files, in file order, each with our name.
 RAW_HEADERS = (
     ("Produto", "product"),
     ("Marca", "brand"),
@@ -51,7 +51,7 @@ def _text_schema(headers) -> StructType:
 
 
 def read_raw_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """Raw offers from original-layout files, as landed offers: ``batch_id``
+    """Raw offers from Portuguese-header files, as landed offers: ``batch_id``
     is the file name without ``.csv``, ``batch_ts`` and ``landed_at`` the
     file's modification time, ``pos`` the row's line order in its file.
 
@@ -82,7 +82,7 @@ def read_raw_files(spark: SparkSession, folder: str, pattern: str = "*.csv") ->
 
 
 def write_enriched_files(offers: DataFrame, path: str, mode: str = "append") -> None:
-    """Enriched offers in the original ten-column layout."""
+    """Enriched offers in the Portuguese-header ten-column layout."""
     out = offers.select(*[F.col(name).alias(h) for h, name in ENRICHED_HEADERS])
     out.write.mode(mode).options(
         **{**CSV_OPTIONS, "timestampNTZFormat": rules.BATCH_TIME_FORMAT}
@@ -90,7 +90,7 @@ def write_enriched_files(offers: DataFrame, path: str, mode: str = "append") ->
 
 
 def read_enriched_files(spark: SparkSession, path: str) -> DataFrame:
-    """Enriched offers from original ten-column files. Whole prices written
+    """Enriched offers from Portuguese-header ten-column files. Whole prices written
     as floats (``5130.0``) are read back as integers."""
     raw = spark.read.options(**READ_OPTIONS).schema(_text_schema(ENRICHED_HEADERS)).csv(path)
     typed = {f.name: f.dataType for f in schema.HISTORY.fields}
@@ -108,7 +108,7 @@ def read_enriched_files(spark: SparkSession, path: str) -> DataFrame:
 
 def write_serving_files(serving: DataFrame, path: str, mode: str = "append") -> None:
     """Serving rows (see ``operators.history.serving_projection``) in the
-    original eight-column layout."""
+    Portuguese-header eight-column layout."""
     out = serving.select(*[F.col(name).alias(h) for h, name in SERVING_HEADERS])
     out.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
@@ -129,7 +129,7 @@ def newest_file(spark: SparkSession, folder: str, pattern: str = "*.csv") -> str
 
 
 def read_newest_raw_file(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """Raw offers of the newest original-layout file in ``folder``."""
+    """Raw offers of the newest Portuguese-header file in ``folder``."""
     path = newest_file(spark, folder, pattern)
     directory, name = path.rsplit("/", 1)
     return read_raw_files(spark, directory, name)

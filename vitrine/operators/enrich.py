@@ -112,8 +112,10 @@ def enrich_offers(raw: DataFrame, keys: Sequence[str] = DELIVERY_KEYS) -> DataFr
     Output: the ``offer_history`` columns, plus every extra input column
     (such as ``landed_at``) kept after them.
     """
-    labelled = label_offers(raw)
-    return _history_order(flag_above_batch_mean(labelled, keys), raw.columns)
+    # The per-delivery sums need only the parsed sale price, read straight
+    # from the scan; the full row-local labelling runs on the spread rows.
+    means = batch_mean_price(parse_prices(raw), keys)
+    return enrich_with_means(raw, means, keys)
 
 
 def enrich_with_means(
@@ -135,7 +137,7 @@ def enrich_latest_deliveries(raw: DataFrame, keys: Sequence[str] = DELIVERY_KEYS
     """
     batch, time = keys
     labelled = label_offers(raw)
-    per_delivery = batch_mean_price(labelled, keys)
+    per_delivery = batch_mean_price(parse_prices(raw), keys)
     latest = per_delivery.withColumn(
         "_latest", F.max(time).over(Window.partitionBy(batch))
     ).where(F.col(time) == F.col("_latest"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vitrine import schema
 from vitrine.functions import format_batch_time
 from vitrine.operators.deliveries import latest_per_batch
+from vitrine.operators.parallelism import spread
 
 
 def serving_projection(offers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -42,7 +43,7 @@ def union_history(history: DataFrame, enriched: DataFrame) -> DataFrame:
 def batch_audit(history: DataFrame) -> DataFrame:
     """Per batch: rows, processings, first and last processing time, rows of
     the last processing and verbatim repeated rows (NULLs equal)."""
-    copies = history.groupBy(*schema.HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias("_c"))
+    copies = spread(history).groupBy(*schema.HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias("_c"))
     per_processing = copies.groupBy("batch_id", "batch_ts").agg(
         F.sum("_c").alias("_n"), F.count(F.lit(1)).alias("_distinct")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from vitrine import rules, schema
 from vitrine.operators.enrich import DELIVERY_KEYS, parse_prices
+from vitrine.operators.parallelism import spread
 
 _RAW_COLUMNS = [f.name for f in schema.LANDED.fields]
 
@@ -25,7 +26,7 @@ def raw_batch_quality(raw: DataFrame, late_after_hours: int = rules.LATE_AFTER_H
     aggregation collapses copies before the shuffle), then summing per
     delivery, so no delivery's rows are ever gathered in one place.
     """
-    parsed = parse_prices(raw)
+    parsed = parse_prices(spread(raw))
     flags = {
         "n_price_placeholder": F.col("price_text") == rules.PRICE_PLACEHOLDER,
         "n_price_bad": _bad_text("price_text", "price", rules.PRICE_PLACEHOLDER),

@@ -176,7 +176,11 @@ def run_extraction_summary(pages: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run: pages and captures stored, captures kept, rows yielded and
     misaligned kept captures; zeros for runs without pages."""
     lists = with_lengths(page_field_lists(pages))
-    counts = lists.select(*CAPTURE_KEYS, F.col("n_products").alias("n_cards"), "aligned")
+    # A few integers per capture, used by the cut and the sums: kept once so
+    # that the markup is parsed once.
+    counts = freeze(
+        lists.select(*CAPTURE_KEYS, F.col("n_products").alias("n_cards"), "aligned")
+    )
     kept = captures_until_stable(counts)
     stored = pages.groupBy("run_id").agg(
         F.countDistinct("page_no").alias("n_pages"), F.count(F.lit(1)).alias("n_captures")

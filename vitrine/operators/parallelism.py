@@ -12,7 +12,16 @@ make it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _default_parallelism(spark: SparkSession) -> int:
+    """Cores the cluster offers by default; sessions without a local Spark
+    context (remote clients) fall back to the shuffle partition count."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except NotImplementedError:
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
@@ -20,7 +29,7 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     files than that: by ``keys`` if given (so that later steps clustered on
     those keys reuse the partitioning), otherwise round-robin, which no hot
     key can skew."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    parallelism = _default_parallelism(df.sparkSession)
     if len(df.inputFiles()) >= parallelism:
         return df
     return df.repartition(parallelism, *keys) if keys else df.repartition(parallelism)

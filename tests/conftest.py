@@ -36,5 +36,9 @@ def tables_dir(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir(data_root) -> str:
-    """A small copy of the tables with NULLs, repeated rows and keys."""
-    return os.path.join(data_root, "odd")
+    """A small copy of the tables with NULLs, repeated rows and keys, kept
+    beside the scale folders."""
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip(f"no odd-rows tables in {data_root}")
+    return folder

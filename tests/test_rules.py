@@ -286,3 +286,28 @@ def test_latest_delivery_enrichment_in_one_pass(spark, odd_dir):
     two_steps = enrich.enrich_offers(deliveries.latest_per_batch(landed, "landed_at"))
     key = repr
     assert sorted(map(tuple, one_pass.collect()), key=key) == sorted(map(tuple, two_steps.collect()), key=key)
+
+
+def test_spread_only_small_inputs(spark, tmp_path):
+    from vitrine.operators.parallelism import spread
+
+    one = str(tmp_path / "one")
+    spark.range(0, 100).coalesce(1).write.parquet(one)
+    small = spark.read.parquet(one)
+    assert spread(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    many = str(tmp_path / "many")
+    spark.range(0, 1000).repartition(spark.sparkContext.defaultParallelism * 2).write.parquet(many)
+    large = spark.read.parquet(many)
+    assert spread(large) is large
+
+
+def test_empty_landing_is_an_error(spark):
+    from vitrine.operators import deliveries
+
+    empty = spark.createDataFrame([], schema.LANDED)
+    try:
+        deliveries.newest_key(empty, "landed_at")
+    except ValueError:
+        pass
+    else:
+        raise AssertionError("an empty landing must raise")

@@ -54,3 +54,22 @@ def test_newest_raw_file(spark, tmp_path):
     os.utime(new, (now - 3600, now - 3600))
     rows = legacy.read_newest_raw_file(spark, str(folder)).collect()
     assert {r["batch_id"] for r in rows} == {"promo_01022024"}
+
+
+def test_serving_files_use_the_eight_headers(spark, tmp_path):
+    import glob
+
+    from vitrine.operators import history
+
+    folder = tmp_path / "bruto"
+    folder.mkdir()
+    (folder / "promo_03022024.csv").write_text(RAW, encoding="utf-8")
+    raw = legacy.read_raw_files(spark, str(folder))
+    enriched = enrich.enrich_offers(stamp_batch(raw, dt.datetime(2024, 2, 3, 9, 0, 0)))
+    out = str(tmp_path / "serving")
+    legacy.write_serving_files(history.serving_projection(enriched), out)
+    files = glob.glob(out + "/*.csv")
+    headers = {open(f, encoding="utf-8").readline().strip() for f in files}
+    assert headers == {",".join(h for h, _ in legacy.SERVING_HEADERS)}
+    rows = sum(len(open(f, encoding="utf-8").read().splitlines()) - 1 for f in files)
+    assert rows == 3

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine import rules
-from vitrine.functions.html import card_field_texts, card_fields, strip_non_content
+from vitrine.functions.html import card_fields, field_pattern, strip_non_content
 from vitrine.operators.joins import freeze, join_per_key
 from vitrine.operators.parallelism import spread
 
@@ -30,11 +30,11 @@ def card_field_lists(pages: DataFrame) -> DataFrame:
 
 
 def cards_per_capture(pages: DataFrame) -> DataFrame:
-    """Per capture: ``n_cards``, the number of product description elements."""
-    products = card_field_texts(
-        strip_non_content(F.col("html")), rules.CARD_FIELD_COMPONENTS["products"]
-    )
-    return pages.select(*CAPTURE_KEYS, F.size(products).cast("int").alias("n_cards"))
+    """Per capture: ``n_cards``, the number of product description elements
+    (counted from the matches alone; their text is not cleaned)."""
+    pattern = field_pattern(rules.CARD_FIELD_COMPONENTS["products"])
+    matches = F.regexp_extract_all(strip_non_content(F.col("html")), F.lit(pattern), 1)
+    return pages.select(*CAPTURE_KEYS, F.size(matches).cast("int").alias("n_cards"))
 
 
 def _cut_by_window(counts: DataFrame) -> DataFrame:

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components
-from vitrine.llm.signature_tree import SignatureTree
+from vitrine.llm.signature_tree import SignatureTree, bitmap, same_width
 from vitrine.llm.storage import ID_KEY, TEXT_KEY, id_key, keep
-from vitrine.llm.terms import mix, shingle_sets
+from vitrine.llm.terms import hash_words, join_hashes, mix, shingle_sets, words
 
 SLOT_BITS = 20
 BLOCK_SHINGLES = 1_500_000
@@ -47,13 +47,13 @@ def link_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     models = (
         sets.where("n_shingles > 0")
         .groupBy("set_hash")
-        .agg(F.min(F.struct("doc_id", "text_hash", "n_shingles", "rare")).alias("m"))
+        .agg(F.min(F.struct("doc_id", "text_hash", "n_shingles", "bits", "rare")).alias("m"))
         .select("set_hash", "m.*")
     )
     groups = keep(_search_groups(models, percent))
     roots = connected_components(_search(groups, texts, n, percent)).withColumnsRenamed({"node": "set_hash"})
     placed = (
-        sets.drop("rare")
+        sets.drop("bits", "rare")
         .join(roots, "set_hash", "left")
         .withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_hash")))
     )
@@ -87,7 +87,7 @@ def _slot(shingles: np.ndarray) -> np.ndarray:
 
 
 def _slot_counts(texts: DataFrame, n: int) -> np.ndarray:
-    """In how many documents each hash slot has n-grams, where that is many.
+    """How many n-grams fall into each hash slot, where that is many for the number of documents.
 
     The table has a fixed size. It only decides which n-grams count as rare,
     so that a line found everywhere doesn't put everything in one group; what
@@ -98,8 +98,8 @@ def _slot_counts(texts: DataFrame, n: int) -> np.ndarray:
         counts, documents = np.zeros(1 << SLOT_BITS, np.int64), 0
         for batch in batches:
             documents += len(batch)
-            for shingles in shingle_sets(batch["text"], n):
-                np.add.at(counts, _slot(shingles), 1)
+            for text in batch["text"]:
+                np.add.at(counts, _slot(join_hashes(hash_words(words(text)), n)), 1)
         slots = np.flatnonzero(counts > max(8, documents // 500))
         yield pd.DataFrame({"slot": slots, "n": counts[slots]})
 
@@ -110,20 +110,21 @@ def _slot_counts(texts: DataFrame, n: int) -> np.ndarray:
 
 
 def _signature(counts: np.ndarray, n: int, percent: int):
-    """Size, hash and rarest members of a text's shingle set: one member more than a similar set may lack."""
+    """Size, hash, bitmap and rarest members of a text's shingle set: one member more than a similar set may lack."""
 
     def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            sizes, hashes, rare = [], [], []
+            sizes, hashes, bits, rare = [], [], [], []
             for shingles in shingle_sets(texts, n):
                 size = len(shingles)
                 sizes.append(size)
                 hashes.append(int(mix(shingles + np.uint64(size)).sum(dtype=np.uint64).view(np.int64)))
+                bits.append(bitmap(shingles).tobytes())
                 order = np.lexsort((shingles, counts[_slot(shingles)]))
                 rare.append(shingles[order[: size - -(-percent * size // 100) + 1]].view(np.int64))
-            yield pd.DataFrame({"n_shingles": sizes, "set_hash": hashes, "rare": rare})
+            yield pd.DataFrame({"n_shingles": sizes, "set_hash": hashes, "bits": bits, "rare": rare})
 
-    return F.pandas_udf(sign, "n_shingles int, set_hash long, rare array<long>")
+    return F.pandas_udf(sign, "n_shingles int, set_hash long, bits binary, rare array<long>")
 
 
 def _search_groups(models: DataFrame, percent: int) -> DataFrame:
@@ -131,8 +132,10 @@ def _search_groups(models: DataFrame, percent: int) -> DataFrame:
 
     The group of a rare shingle goes by its smallest set, which makes one group
     of many shingles that the same sets share. A gap in the sizes that no
-    similar pair can span begins another group. Large groups are split into
-    blocks; each pair of blocks with fitting sizes is a search of its own.
+    similar pair can span begins another group, and so does each doubling of the
+    size; sets just above it are in both groups. Large groups are split into
+    blocks; each pair of blocks with fitting sizes is a search of its own. What
+    the bitmaps leave without a possible partner is not searched.
     """
     by_size = Window.partitionBy("gram").orderBy("n_shingles", "set_hash")
     before = F.lag("n_shingles").over(by_size)
@@ -145,20 +148,43 @@ def _search_groups(models: DataFrame, percent: int) -> DataFrame:
         .select("leader", "set_hash", "n_shingles")
         .distinct()
     )
-    leaders = members.select("leader").distinct().join(models.select(F.col("set_hash").alias("leader"), "n_shingles"), "leader")
-    in_order = Window.partitionBy("leader").orderBy("n_shingles", "set_hash")
-    placed = members.unionByName(leaders.withColumn("set_hash", F.col("leader"))).withColumn(
-        "block", F.floor(F.sum(F.col("n_shingles").cast("long")).over(in_order) / BLOCK_SHINGLES)
+    sizes = models.select(F.col("set_hash").alias("leader"), "n_shingles")
+    leaders = members.select("leader").distinct().join(sizes, "leader").withColumn("set_hash", F.col("leader"))
+    doubling = F.ceil(F.log2("n_shingles"))
+    below = F.when(100 * F.pow(F.lit(2.0), doubling - 1) >= percent * F.col("n_shingles"), doubling - 1)
+    in_order = Window.partitionBy("leader", "doubling").orderBy("n_shingles", "set_hash")
+    placed = (
+        members.unionByName(leaders)
+        .select("*", F.explode(F.array_compact(F.array(doubling, below))).alias("doubling"))
+        .withColumn("block", F.floor(F.sum(F.col("n_shingles").cast("long")).over(in_order) / BLOCK_SHINGLES))
     )
-    blocks = placed.groupBy("leader", "block").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
-    low, high = blocks.select("leader", F.col("block").alias("low"), "most"), blocks.select("leader", F.col("block").alias("high"), "least")
-    pairs = low.join(high, "leader").where(f"low = high or low < high and 100 * most >= {percent} * least").select("leader", "low", "high")
-    return (
-        placed.join(pairs, "leader")
+    group = ["leader", "doubling"]
+    blocks = placed.groupBy(*group, "block").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
+    low, high = blocks.select(*group, F.col("block").alias("low"), "most"), blocks.select(*group, F.col("block").alias("high"), "least")
+    pairs = low.join(high, group).where(f"low = high or low < high and 100 * most >= {percent} * least").drop("most", "least")
+    searches = (
+        placed.join(pairs, group)
         .where("block in (low, high)")
-        .groupBy("set_hash")
-        .agg(F.collect_set(F.xxhash64("leader", "low", "high")).alias("groups"))
-        .join(models.select("set_hash", "doc_id", "text_hash"), "set_hash")
+        .select("set_hash", F.xxhash64(*group, "low", "high").alias("group"))
+        .join(models.select("set_hash", "doc_id", "text_hash", "n_shingles", "bits"), "set_hash")
+    )
+
+    def possible(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for members in _runs(batches):
+            if len(members) > 1:
+                members = members.sort_values("n_shingles", kind="stable")
+                bits = same_width([np.frombuffer(b, np.uint64) for b in members["bits"]])
+                paired = SignatureTree(members["n_shingles"].to_numpy(), bits, percent).with_partners()
+                yield members.loc[paired, ["set_hash", "doc_id", "text_hash", "group"]]
+
+    # ids travel as text, since pandas has no whole numbers beside nulls
+    return (
+        searches.withColumn("doc_id", F.col("doc_id").cast("string"))
+        .repartition("group")
+        .sortWithinPartitions("group")
+        .mapInPandas(possible, "set_hash long, doc_id string, text_hash long, group long")
+        .groupBy("set_hash", F.col("doc_id").cast("long").alias("doc_id"), "text_hash")
+        .agg(F.collect_set("group").alias("groups"))
     )
 
 
@@ -168,11 +194,13 @@ def _search(groups: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFr
     members = texts.join(groups, same_row).select("text", "set_hash", F.explode("groups").alias("group"))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for keys, texts_of_group in _runs(batches):
-            sets = list(shingle_sets(texts_of_group, n))
+        for members in _runs(batches):
+            sets, keys = list(shingle_sets(members["text"], n)), members["set_hash"].to_numpy()
             order = np.argsort([len(s) for s in sets], kind="stable")
-            keys = keys[order]
-            first = SignatureTree([sets[k] for k in order], percent).link_similar()
+            sets, keys = [sets[k] for k in order], keys[order]
+            width = 1 << min(16, max(9, (8 * len(sets[-1])).bit_length()))
+            tree = SignatureTree([len(s) for s in sets], np.array([bitmap(s, width) for s in sets]), percent)
+            first = tree.link_similar(sets)
             linked = keys != keys[first]
             if linked.any():
                 yield pd.DataFrame({"a": keys[linked], "b": keys[first][linked]})
@@ -180,16 +208,19 @@ def _search(groups: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFr
     return members.repartition("group").sortWithinPartitions("group").mapInPandas(search, "a long, b long")
 
 
-def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, list[str]]]:
-    """Set hashes and texts of each group, from rows in order of group."""
-    group, keys, texts = None, [], []
+def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of each group, from rows in order of group."""
+    rest: list[pd.DataFrame] = []
     for batch in batches:
-        for g, key, text in zip(batch["group"].to_numpy(), batch["set_hash"].to_numpy(), batch["text"], strict=True):
-            if g != group and keys:
-                yield np.array(keys, np.int64), texts
-                keys, texts = [], []
-            group = g
-            keys.append(key)
-            texts.append(text)
-    if keys:
-        yield np.array(keys, np.int64), texts
+        keys = batch["group"].to_numpy()
+        edges = np.flatnonzero(np.diff(keys)) + 1
+        if rest and (len(keys) and rest[0]["group"].iat[0] != keys[0]):
+            yield pd.concat(rest)
+            rest = []
+        for start, stop in zip([0, *edges], [*edges, len(keys)], strict=True):
+            rest.append(batch.iloc[start:stop])
+            if stop < len(keys):
+                yield rest[0] if len(rest) == 1 else pd.concat(rest)
+                rest = []
+    if rest:
+        yield pd.concat(rest)

@@ -170,18 +170,24 @@ def _search_groups(models: DataFrame, percent: int) -> DataFrame:
     )
 
     def possible(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for members in _runs(batches):
-            if len(members) > 1:
-                members = members.sort_values("n_shingles", kind="stable")
-                bits = same_width([np.frombuffer(b, np.uint64) for b in members["bits"]])
-                paired = SignatureTree(members["n_shingles"].to_numpy(), bits, percent).with_partners()
-                yield members.loc[paired, ["set_hash", "doc_id", "text_hash", "group"]]
+        for rows, edges in _whole_groups(batches):
+            sizes, bits, keys = rows["n_shingles"].to_numpy(), [np.frombuffer(b, np.uint64) for b in rows["bits"]], rows["set_hash"].to_numpy()
+            place, group = [], []
+            for start, stop in edges:
+                if stop - start > 1:
+                    tree = SignatureTree(sizes[start:stop], same_width(bits[start:stop]), percent)
+                    if len(found := start + np.flatnonzero(tree.with_partners())):
+                        place.append(found)
+                        # the same sets found in several groups are one group
+                        group += [int(mix(np.unique(keys[found]).view(np.uint64)).sum(dtype=np.uint64).view(np.int64))] * len(found)
+            if place:
+                yield rows.iloc[np.concatenate(place)][["set_hash", "doc_id", "text_hash"]].assign(group=group)
 
     # ids travel as text, since pandas has no whole numbers beside nulls
     return (
         searches.withColumn("doc_id", F.col("doc_id").cast("string"))
         .repartition("group")
-        .sortWithinPartitions("group")
+        .sortWithinPartitions("group", "n_shingles")
         .mapInPandas(possible, "set_hash long, doc_id string, text_hash long, group long")
         .groupBy("set_hash", F.col("doc_id").cast("long").alias("doc_id"), "text_hash")
         .agg(F.collect_set("group").alias("groups"))
@@ -194,33 +200,38 @@ def _search(groups: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFr
     members = texts.join(groups, same_row).select("text", "set_hash", F.explode("groups").alias("group"))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for members in _runs(batches):
-            sets, keys = list(shingle_sets(members["text"], n)), members["set_hash"].to_numpy()
-            order = np.argsort([len(s) for s in sets], kind="stable")
-            sets, keys = [sets[k] for k in order], keys[order]
-            width = 1 << min(16, max(9, (8 * len(sets[-1])).bit_length()))
-            tree = SignatureTree([len(s) for s in sets], np.array([bitmap(s, width) for s in sets]), percent)
-            first = tree.link_similar(sets)
-            linked = keys != keys[first]
-            if linked.any():
-                yield pd.DataFrame({"a": keys[linked], "b": keys[first][linked]})
+        for rows, edges in _whole_groups(batches):
+            for start, stop in edges:
+                sets, keys = list(shingle_sets(rows["text"].iloc[start:stop], n)), rows["set_hash"].to_numpy()[start:stop]
+                order = np.argsort([len(s) for s in sets], kind="stable")
+                sets, keys = [sets[k] for k in order], keys[order]
+                width = 1 << min(16, max(9, (8 * len(sets[-1])).bit_length()))
+                tree = SignatureTree([len(s) for s in sets], np.array([bitmap(s, width) for s in sets]), percent)
+                first = tree.link_similar(sets)
+                linked = keys != keys[first]
+                if linked.any():
+                    yield pd.DataFrame({"a": keys[linked], "b": keys[first][linked]})
 
     return members.repartition("group").sortWithinPartitions("group").mapInPandas(search, "a long, b long")
 
 
-def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The rows of each group, from rows in order of group."""
-    rest: list[pd.DataFrame] = []
+def _whole_groups(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[tuple[int, int]]]]:
+    """Rows in order of group, cut only between groups, with where each group starts and stops."""
+    waiting: list[pd.DataFrame] = []
     for batch in batches:
         keys = batch["group"].to_numpy()
-        edges = np.flatnonzero(np.diff(keys)) + 1
-        if rest and (len(keys) and rest[0]["group"].iat[0] != keys[0]):
-            yield pd.concat(rest)
-            rest = []
-        for start, stop in zip([0, *edges], [*edges, len(keys)], strict=True):
-            rest.append(batch.iloc[start:stop])
-            if stop < len(keys):
-                yield rest[0] if len(rest) == 1 else pd.concat(rest)
-                rest = []
-    if rest:
-        yield pd.concat(rest)
+        if not len(keys):
+            continue
+        last = int(np.flatnonzero(keys != keys[-1])[-1]) + 1 if keys[0] != keys[-1] else 0
+        if last or waiting and waiting[-1]["group"].iat[-1] != keys[0]:
+            yield _with_edges([*waiting, batch.iloc[:last]])
+            waiting = []
+        waiting.append(batch.iloc[last:])
+    if waiting:
+        yield _with_edges(waiting)
+
+
+def _with_edges(parts: list[pd.DataFrame]) -> tuple[pd.DataFrame, list[tuple[int, int]]]:
+    rows = pd.concat(parts, ignore_index=True)
+    inner = (np.flatnonzero(np.diff(rows["group"].to_numpy())) + 1).tolist()
+    return rows, list(zip([0, *inner], [*inner, len(rows)], strict=True))

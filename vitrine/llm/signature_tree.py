@@ -12,8 +12,8 @@ FAN_OUT = 4
 
 
 def bitmap(members: np.ndarray, width: int | None = None) -> np.ndarray:
-    """A bit for each member's hash, in 64-bit words; by default two to four bits a member."""
-    width = width or 1 << max(6, int(2 * max(1, len(members)) - 1).bit_length())
+    """A bit for each member's hash, in 64-bit words; by default one to two bits a member."""
+    width = width or 1 << max(6, (max(1, len(members)) - 1).bit_length())
     present = np.zeros(width, bool)
     present[(members & np.uint64(width - 1)).astype(np.int64)] = True
     return np.packbits(present).view(np.uint64)

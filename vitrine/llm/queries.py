@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import decontamination, jaccard_join, mixing, personal_data, toxicity
 from vitrine.llm.storage import keep
+from vitrine.llm.suffix_dedup import remove_repeats
+from vitrine.llm.token_counts import count_tokens
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -54,3 +58,19 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = _table(spark, tables_dir, "documents")
     sized = keep(documents.select("doc_id", "source", mixing.word_count(F.col("text")).alias("words")))
     return mixing.mix(sized, F.col("words")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document by the SentencePiece model in ``TOKENIZER_DIR``, and whether they exceed 4,096."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counted = count_tokens(_table(spark, tables_dir, "documents"), model)
+    return counted.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document lies in strings of 100 bytes that came earlier, and a digest of the rest."""
+    left = remove_repeats(_table(spark, tables_dir, "documents"))
+    removed = F.coalesce(F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"]), F.lit(0))
+    return left.select(
+        "doc_id", "n_bytes", removed.cast("long").alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )

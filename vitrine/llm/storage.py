@@ -9,11 +9,13 @@ from vitrine.session import checkpoint_root
 
 # columns that tell documents apart while they are joined, named so that no input has them
 ID_KEY, TEXT_KEY = "__id_key", "__text_key"
+# stands for a null id, so that ids join by equality; no document has this id
+NO_ID = (1 << 63) - 1
 
 
 def id_key() -> Column:
-    """The id of a document, or the largest number for a null id, so that ids join by equality."""
-    return F.coalesce("doc_id", F.lit((1 << 63) - 1))
+    """The id of a document, with ``NO_ID`` for null."""
+    return F.coalesce("doc_id", F.lit(NO_ID))
 
 
 def keep(frame: DataFrame) -> DataFrame:

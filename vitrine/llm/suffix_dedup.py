@@ -17,9 +17,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.storage import ID_KEY, TEXT_KEY, id_key, keep
+from vitrine.llm.storage import NO_ID, id_key, keep
 from vitrine.llm.suffixes import LENGTH, runs, slices, strings
 
+# a row of starts is packed as its first start and, in the low bits, their number
+COUNT_BITS, COUNT_MASK = 7, 127
+
 Columns = tuple[np.ndarray, ...]
 
 
@@ -68,60 +71,63 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``text_hash``, ``n_bytes``, ``removed`` (start and end
     of each removed stretch of bytes) and ``kept``, the bytes that remain.
     """
-    texts = documents.select("doc_id", id_key().alias(ID_KEY), F.xxhash64("text").alias(TEXT_KEY), F.coalesce(F.encode("text", "UTF-8"), F.lit(b"")).alias("data"))
-    keyed = texts.select(ID_KEY, TEXT_KEY, "data")
-    place = "id long, hash long, anchor long, content long, start int, n int"
-    found = keyed.mapInPandas(_runs_of_texts, place).repartition("anchor").sortWithinPartitions("id", "hash", "start").mapInPandas(_look_up_runs, place + ", whole boolean")
-    marks = keep(_by_document(found, F.struct("start", "n", "anchor", "whole")))
-    # runs that are new as a whole may still hold repeated strings
-    open_runs = keyed.join(_keys(marks.where(F.exists("marks", lambda m: ~m["whole"]))), [ID_KEY, TEXT_KEY]).select(
-        F.col(ID_KEY).alias("id"), F.col(TEXT_KEY).alias("hash"), "data", F.explode(F.filter("marks", lambda m: ~m["whole"])).alias("m")
+    texts = documents.select(id_key().alias("id"), F.xxhash64("text").alias("hash"), F.coalesce(F.encode("text", "UTF-8"), F.lit(b"")).alias("data"))
+    places = "id long, hash long, anchor long, content long, starts long"
+    found = texts.mapInPandas(_runs_of_texts, places).repartition("anchor").sortWithinPartitions("id", "hash", "starts").mapInPandas(_look_up_runs, places + ", again boolean")
+    # runs that are new as a whole may still hold strings that aren't
+    marks = keep(
+        found.groupBy("id", "hash").agg(
+            F.collect_list(F.when(F.col("again"), F.col("starts"))).alias("again"),
+            F.collect_list(F.when(~F.col("again"), F.struct("starts", "anchor"))).alias("open"),
+        )
+    )
+    pieces = (
+        texts.join(marks.where("size(open) > 0").select("id", "hash", "open"), ["id", "hash"])
+        .select("id", "hash", "data", F.inline("open"))
+        .select("id", "hash", "starts", "anchor", F.expr(f"substring(data, cast(shiftright(starts, {COUNT_BITS}) as int) + 1, cast(starts & {COUNT_MASK} as int) + {LENGTH - 1})").alias("data"))
+        .distinct()
     )
-    pieces = open_runs.select("id", "hash", F.col("m")["anchor"].alias("anchor"), F.col("m")["start"].alias("start"), F.expr(f"substring(data, m.start + 1, m.n + {LENGTH - 1})").alias("data"))
-    strings_ = pieces.distinct().repartition("anchor").sortWithinPartitions("id", "hash", "start").mapInPandas(_look_up_strings, "id long, hash long, start int, n int")
-    whole = marks.select("id", "hash", F.explode(F.filter("marks", lambda m: m["whole"])).alias("m")).select("id", "hash", "m.start", "m.n")
-    spans = _by_document(whole.unionByName(strings_), F.struct("start", "n"))
+    inside = pieces.repartition("anchor").sortWithinPartitions("id", "hash", "starts").mapInPandas(_look_up_strings, "id long, hash long, starts long")
+    repeated = marks.select("id", "hash", F.explode("again").alias("starts")).unionByName(inside).groupBy("id", "hash").agg(F.collect_list("starts").alias("repeated"))
     return (
-        texts.join(_keys(spans), [ID_KEY, TEXT_KEY], "left")
-        .withColumn("r", _without(F.col("data"), F.col("marks")))
-        .select("doc_id", F.col(TEXT_KEY).alias("text_hash"), F.length("data").cast("long").alias("n_bytes"), "r.removed", F.coalesce("r.kept", "data").alias("kept"))
+        texts.join(repeated, ["id", "hash"], "left")
+        .withColumn("r", _without(F.col("data"), F.col("repeated")))
+        .select(F.expr(f"nullif(id, {NO_ID})").alias("doc_id"), F.col("hash").alias("text_hash"), F.length("data").cast("long").alias("n_bytes"), "r.removed", "r.kept")
     )
 
 
-def _by_document(rows: DataFrame, mark: Column) -> DataFrame:
-    return rows.groupBy("id", "hash").agg(F.collect_list(mark).alias("marks"))
-
-
-def _keys(rows: DataFrame) -> DataFrame:
-    return rows.withColumnsRenamed({"id": ID_KEY, "hash": TEXT_KEY})
+def _packed(start: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """A row of ``n`` starts as one number."""
+    return (start.astype(np.int64) << COUNT_BITS) | n
 
 
 def _runs_of_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        ids, hashes = batch[ID_KEY].to_numpy(), batch[TEXT_KEY].to_numpy()
+        ids, hashes = batch["id"].to_numpy(), batch["hash"].to_numpy()
         for data, text, place, ends in slices(batch["data"]):
             start, n, anchor, content = runs(data, ends)
             part = np.searchsorted(ends, start, side="right")
             begins = np.concatenate([[0], ends])[part]
-            yield pd.DataFrame({"id": ids[text[part]], "hash": hashes[text[part]], "anchor": anchor.view(np.int64), "content": content.view(np.int64), "start": place[part] + start - begins, "n": n})
+            yield pd.DataFrame({"id": ids[text[part]], "hash": hashes[text[part]], "anchor": anchor.view(np.int64), "content": content.view(np.int64), "starts": _packed(place[part] + start - begins, n)})
 
 
 def _look_up_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Runs whose whole content came earlier, and new ones whose anchor others have too."""
+    names = ("id", "hash", "starts", "anchor", "content")
     family = IndexFamily()
     for batch in batches:
-        own = [batch[c].to_numpy() for c in ("id", "hash", "start", "anchor", "content", "n")]
+        own = [batch[c].to_numpy() for c in names]
         first = family.add(own[3] ^ own[4], *own)
         again = (first[0] != own[0]) | (first[1] != own[1]) | (first[2] != own[2])
         if again.any():
-            yield batch[again].assign(whole=True)
-    values = [np.concatenate(v) for v in zip(*(values for _, values in family.levels), strict=True)]
-    if values:
+            yield batch[again].assign(again=True)
+    if family.levels:
+        values = [np.concatenate(v) for v in zip(*(values for _, values in family.levels), strict=True)]
         order = np.argsort(values[3], kind="stable")
         anchor = values[3][order]
         same = np.concatenate([[False], anchor[1:] == anchor[:-1], [False]])
         shared = order[same[1:] | same[:-1]]
-        yield pd.DataFrame({c: v[shared] for c, v in zip(("id", "hash", "start", "anchor", "content", "n"), values, strict=True)} | {"whole": False})
+        yield pd.DataFrame({c: v[shared] for c, v in zip(names, values, strict=True)} | {"again": False})
 
 
 def _look_up_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -134,30 +140,29 @@ def _look_up_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         inner = np.arange(len(run)) - np.repeat(np.cumsum(n) - n, n)
         begins = np.cumsum(lengths) - lengths
         keys = strings(np.frombuffer(b"".join(batch["data"]), np.uint8), begins[run] + inner).view(np.int64)
-        own = [batch["id"].to_numpy()[run], batch["hash"].to_numpy()[run], batch["start"].to_numpy()[run] + inner]
+        own = [batch["id"].to_numpy()[run], batch["hash"].to_numpy()[run], (batch["starts"].to_numpy() >> COUNT_BITS)[run] + inner]
         first = family.add(keys, *own)
         again = np.flatnonzero((first[0] != own[0]) | (first[1] != own[1]) | (first[2] != own[2]))
         if len(again):
             cut = np.concatenate([[True], (np.diff(again) != 1) | (np.diff(run[again]) != 0)])
             at = again[cut]
-            yield pd.DataFrame({"id": own[0][at], "hash": own[1][at], "start": own[2][at], "n": np.diff(np.append(np.flatnonzero(cut), len(again)))})
+            count = np.diff(np.append(np.flatnonzero(cut), len(again)))
+            yield pd.DataFrame({"id": own[0][at], "hash": own[1][at], "starts": _packed(own[2][at], count)})
 
 
-def cut_spans(data: bytes, marks: list) -> tuple[list[tuple[int, int]], bytes]:
-    """Join the strings at marked starts to stretches, and take those out."""
-    spans: list[tuple[int, int]] = []
-    for start, stop in sorted((m["start"], m["start"] + m["n"] + LENGTH - 1) for m in marks):
-        if spans and start <= spans[-1][1]:
-            spans[-1] = (spans[-1][0], max(stop, spans[-1][1]))
-        else:
-            spans.append((start, stop))
-    edges = [0, *(x for span in spans for x in span), len(data)]
-    return spans, b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+def cut_spans(data: bytes, starts: np.ndarray) -> tuple[list[tuple[int, int]], bytes]:
+    """Join the strings at the packed starts to stretches, and take those out."""
+    starts = np.sort(starts)
+    begin, end = starts >> COUNT_BITS, (starts >> COUNT_BITS) + (starts & COUNT_MASK) + LENGTH - 1
+    end = np.maximum.accumulate(end)
+    apart = np.concatenate([[True], begin[1:] > end[:-1]])
+    begin, end = begin[apart].tolist(), end[np.append(np.flatnonzero(apart)[1:] - 1, len(end) - 1)].tolist()
+    return list(zip(begin, end, strict=True)), b"".join(data[a:b] for a, b in zip([0, *end], [*begin, len(data)], strict=True))
 
 
-def _without(data: Column, marks: Column) -> Column:
-    def cut(data: pd.Series, marks: pd.Series) -> pd.DataFrame:
-        done = [([], d) if m is None else cut_spans(d, m) for d, m in zip(data, marks, strict=True)]
+def _without(data: Column, starts: Column) -> Column:
+    def cut(data: pd.Series, starts: pd.Series) -> pd.DataFrame:
+        done = [([], d) if s is None else cut_spans(d, s) for d, s in zip(data, starts, strict=True)]
         return pd.DataFrame({"removed": [r for r, _ in done], "kept": [k for _, k in done]})
 
-    return F.pandas_udf(cut, "removed array<struct<start:int,end:int>>, kept binary")(data, marks)
+    return F.pandas_udf(cut, "removed array<struct<start:int,end:int>>, kept binary")(data, starts)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from vitrine.plans import captures, refresh
-from vitrine.sources import tables
+from vitrine.sources import csv_outputs, history_store, landing, tables
 
 
 def test_refresh_adds_each_run_as_a_new_batch(spark, tables_dir):
@@ -30,3 +30,31 @@ def test_refresh_adds_each_run_as_a_new_batch(spark, tables_dir):
     )
     got = new.select("batch_ts", "product", "brand")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_all_outputs_after_one_run_and_after_a_second(spark, tables_dir, tmp_path):
+    place = {k: str(tmp_path / k) for k in ("landing", "store", "snapshot", "log", "handled", "serving")}
+    pages, runs = tables.offer_pages(spark, tables_dir), tables.scrape_runs(spark, tables_dir)
+    want = captures.extract_offers(spark, tables_dir).count()
+
+    def run():
+        new = refresh.refresh(
+            pages, runs, place["landing"], place["store"], place["snapshot"], place["log"],
+            place["handled"], "vitrine", "serving_twice", place["serving"],
+        )
+        return new.count()
+
+    def sizes():
+        return [
+            landing.read_raw_batches(spark, place["landing"]).count(),
+            history_store.read_history(spark, place["store"]).count(),
+            csv_outputs.read_csv_log(spark, place["log"]).count(),
+            spark.table("vitrine.serving_twice").count(),
+        ]
+
+    assert want > 0 and run() == want
+    assert sizes() == [want] * 4
+    newest = csv_outputs.read_snapshot(spark, place["snapshot"]).select("batch_id").distinct().collect()
+    assert len(newest) == 1
+    assert run() == 0
+    assert sizes() == [want] * 4

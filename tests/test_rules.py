@@ -9,7 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitrine import rules, schema
-from vitrine.functions import format_batch_time, group_thousands, parse_batch_time, parse_price
+from vitrine.functions import (
+    discount_bp,
+    format_batch_time,
+    group_thousands,
+    parse_batch_time,
+    parse_price,
+)
 from vitrine.operators import boxplot, captures, dashboard, enrich, filters, kpis, naming
 from vitrine.operators.joins import join_per_key
 from vitrine.operators.ranking import rank_rows
@@ -288,17 +294,45 @@ def test_latest_delivery_enrichment_in_one_pass(spark, odd_dir):
     assert sorted(map(tuple, one_pass.collect()), key=key) == sorted(map(tuple, two_steps.collect()), key=key)
 
 
-def test_spread_only_small_inputs(spark, tmp_path):
-    from vitrine.operators.parallelism import spread
+def test_spread_only_small_inputs(spark, tmp_path, monkeypatch):
+    from vitrine.operators import parallelism
 
     one = str(tmp_path / "one")
     spark.range(0, 100).coalesce(1).write.parquet(one)
     small = spark.read.parquet(one)
-    assert spread(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    many = str(tmp_path / "many")
-    spark.range(0, 1000).repartition(spark.sparkContext.defaultParallelism * 2).write.parquet(many)
-    large = spark.read.parquet(many)
-    assert spread(large) is large
+    assert parallelism.spread(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    # few large, splittable files: as if the small limit were below this table
+    monkeypatch.setattr(parallelism, "SMALL_INPUT_BYTES", 10)
+    assert parallelism.spread(small) is small
+
+
+def test_discounts_are_exact_for_every_price(spark):
+    pairs = [(168999999999999999, 800000000000000000), (2**63 - 1, 1), (1, 2**63 - 1), (-5, -8), (10**14 + 7, 3 * 10**14), (5, 0)]
+    df = spark.createDataFrame(pairs, "price long, original long")
+    got = [r[0] for r in df.select(discount_bp(F.col("price"), F.col("original"))).collect()]
+    for (price, original), bp in zip(pairs, got, strict=True):
+        if original == 0:
+            assert bp is None
+            continue
+        top = (original - price) * (1 if original > 0 else -1)
+        want = (abs(top) * 20000 + abs(original)) // (2 * abs(original))
+        assert int(bp) == (want if top >= 0 else -want)
+
+
+def test_price_text_with_other_control_characters_is_no_price(spark):
+    df = spark.createDataFrame([("R$ 12\x7f",), ("\t R$ 1.200 \n",), ("+7",)], "t string")
+    assert [r[0] for r in df.select(parse_price(F.col("t"))).collect()] == [None, 1200, 7]
+
+
+def test_times_do_not_move_with_the_session_zone(spark):
+    df = spark.sql("select timestamp_ntz '2025-03-09 02:30:00.9' as t")
+    for zone in ("UTC", "America/New_York"):
+        before = spark.conf.get("spark.sql.session.timeZone")
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            assert df.select(format_batch_time(F.col("t"))).first()[0] == "09-03-2025 02:30:00"
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", before)
 
 
 def test_empty_landing_is_an_error(spark):

@@ -10,10 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Below this magnitude the basis-point arithmetic fits in a signed 64-bit
-# integer: |o - p| * 20000 + |o| < 2**63.
-_EXACT_LIMIT = 10**14
-
 
 def parse_price(text: Column) -> Column:
     """Parse a price text such as ``R$ 1.426`` into a whole number.
@@ -22,10 +18,11 @@ def parse_price(text: Column) -> Column:
     sign and decimal digits, surrounded only by characters of code 32 or
     below. Anything else (placeholders, a decimal comma, a non-breaking space,
     words, another currency, NULL) gives NULL. ``try_cast`` keeps the
-    NULL-on-failure behaviour under ANSI mode and trims exactly those
-    surrounding control and space characters.
+    NULL-on-failure behaviour under ANSI mode. The form is tested first,
+    because a cast by itself ignores some further control characters.
     """
-    return F.regexp_replace(text, r"R\$|\.", "").try_cast("long")
+    digits = F.regexp_replace(text, r"R\$|\.", "")
+    return F.when(digits.rlike(r"^[\x00-\x20]*[+-]?[0-9]+[\x00-\x20]*\z"), digits).try_cast("long")
 
 
 def discount_bp(price: Column, original: Column) -> Column:
@@ -33,25 +30,16 @@ def discount_bp(price: Column, original: Column) -> Column:
 
     Rounded half away from zero on the exact rational value. NULL when either
     price is NULL or the original is zero; negative when the sale price is
-    higher. Magnitudes beyond 10**14 fall back to double arithmetic.
+    higher. Decimal arithmetic keeps it exact for every 64-bit price.
     """
-    exact = price.between(-_EXACT_LIMIT, _EXACT_LIMIT) & original.between(
-        -_EXACT_LIMIT, _EXACT_LIMIT
-    )
+    price, original = price.cast("decimal(38,0)"), original.cast("decimal(38,0)")
     # (original - price) * sign(original), over |original|.
     numerator = F.when(original > 0, original - price).otherwise(price - original)
-    denominator = F.when(original != 0, F.abs(original))
-    magnitude = F.call_function(
-        "div", F.abs(numerator) * 20000 + denominator, denominator * 2
-    )
-    exact_bp = F.signum(numerator).cast("long") * magnitude
-    wide_bp = F.round(
-        F.try_divide(
-            original.cast("double") - price.cast("double"), original.cast("double")
-        )
-        * 10000
-    ).try_cast("long")
-    return F.when(exact, exact_bp).otherwise(wide_bp)
+    twice = 2 * F.when(original != 0, F.abs(original))
+    # Rounding half away from zero: the whole part of magnitude plus a half.
+    halves = (F.abs(numerator) * 20000 + F.abs(original)).cast("decimal(38,0)")
+    magnitude = ((halves - halves % twice) / twice).cast("decimal(38,0)")
+    return F.when(numerator < 0, -magnitude).otherwise(magnitude)
 
 
 def discount_ratio_from_bp(bp: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vitrine import rules
 from vitrine.functions import saving
 from vitrine.operators.ranking import rank_rows
+from vitrine.session import checkpoint_root
 
 # Order of "arrival": earlier processing first, then batch and card position.
 ARRIVAL_ORDER = ("batch_ts", "batch_id", "pos")
@@ -88,8 +89,10 @@ def facet_values(history: DataFrame) -> DataFrame:
     facet's distinct values are then ranked with a size-checked ranking.
     """
     first = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
-    stacked = history.select(
-        first.alias("first_seen"),
+    # Each combination's first appearance is all that the facets need.
+    combined = history.groupBy(*FACETS).agg(F.min(first).alias("first_seen"))
+    stacked = combined.select(
+        "first_seen",
         F.explode(
             F.array(
                 *[
@@ -100,6 +103,8 @@ def facet_values(history: DataFrame) -> DataFrame:
         ).alias("fv"),
     ).select("fv.facet", "fv.value", "first_seen")
     firsts = stacked.groupBy("facet", "value").agg(F.min("first_seen").alias("first_seen"))
+    checkpoint_root(history.sparkSession)
+    firsts = firsts.checkpoint()  # so that history is read once
     order = [F.col("first_seen").asc(), F.col("value").asc_nulls_first()]
     # One small job sizes all facets (three rows reach the driver).
     per_facet = firsts.groupBy("facet").agg(F.count(F.lit(1)).alias("n"))

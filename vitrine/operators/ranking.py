@@ -30,14 +30,14 @@ def rank_rows(
     single_task_limit: int = SINGLE_TASK_RANK_LIMIT,
     known_rows: int | None = None,
 ) -> DataFrame:
-    """Add ``name``: 1, 2, ... over ``order``, which should be a total order.
+    """Add ``name`` (a ``bigint``): 1, 2, ... over ``order``, which should be a total order.
 
     Runs one counting job (unless ``known_rows`` gives the size), plus a
     checkpoint when the table is large.
     """
     rows = df.count() if known_rows is None else known_rows
     if rows <= single_task_limit:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
     return _distributed_rank(df, order, name)
 
 
@@ -60,5 +60,5 @@ def _distributed_rank(df: DataFrame, order: Sequence[Column], name: str) -> Data
     ranked = tagged.join(F.broadcast(offsets), "_part")
     local_index = F.col("_row_id") - F.shiftleft(F.col("_part").cast("long"), 33)
     return ranked.withColumn(
-        name, (F.col("_offset") + local_index + 1).cast("int")
+        name, F.col("_offset") + local_index + 1
     ).drop("_part", "_row_id", "_offset")

@@ -6,11 +6,12 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import deliveries, enrich, history
 from vitrine.plans.captures import landed_batch_rows
-from vitrine.session import work_area
+from vitrine.session import checkpoint_root, work_area
 from vitrine.sources import catalog, csv_outputs, history_store, landing, tables
 
 
@@ -21,41 +22,66 @@ def refresh(
     store: str,
     snapshot_path: str,
     log_path: str,
+    handled: str,
     database: str,
     table: str,
     table_location: str | None = None,
     also_used: DataFrame | None = None,
 ) -> DataFrame:
-    """Land every run's offers under new batch names, enrich the new
-    batches, replace them in the history store, then point the snapshot at
-    the newest stored batch and append the new batches to the log and the
-    serving table. Returns the enriched new batches, read from the store.
+    """Land the offers of runs not handled before under new batch names,
+    enrich the new batches, replace them in the history store, then point the
+    snapshot at the newest stored batch and append the new batches to the log
+    and the serving table. Returns the enriched new batches, read from the
+    store.
+
+    Names and rows are settled in storage before anything is written, because
+    a name counts as used once its batch is stored. ``handled`` is the folder
+    that records the runs done, so another call with the same folders and no
+    new runs adds nothing. A run counts as done when all its outputs are
+    written; one that fails before is landed again by the next call.
     ``also_used`` lists further batch ids that new names must avoid, such as
     batches landed elsewhere."""
     spark = pages.sparkSession
+    done = _handled_runs(spark, handled)
+    runs = runs.join(done, "run_id", "left_anti")
     used = landing.existing_batches(spark, landing_dir).unionByName(
         history_store.read_history(spark, store).select("batch_id")
     )
     if also_used is not None:
         used = used.unionByName(also_used.select("batch_id"))
-    rows = landed_batch_rows(pages, runs, used)
-    written = landing.write_raw_batches(rows, landing_dir).select("batch_id").distinct()
-    landed = landing.read_raw_batches_with_time(spark, landing_dir).join(
-        written, "batch_id", "left_semi"
-    )
-    latest = deliveries.latest_per_batch(landed, "landed_at")
-    history_store.replace_batches(enrich.enrich_offers(latest), store)
+    checkpoint_root(spark)
+    new_runs = runs.select("run_id").checkpoint()
+    rows = landed_batch_rows(pages.join(new_runs, "run_id", "left_semi"), runs, used).checkpoint()
+    written = rows.select("batch_id").distinct()
+    if not rows.isEmpty():
+        landing.write_raw_batches(rows, landing_dir)
+        landed = landing.read_raw_batches_with_time(spark, landing_dir).join(
+            written, "batch_id", "left_semi"
+        )
+        latest = deliveries.latest_per_batch(landed, "landed_at")
+        history_store.replace_batches(enrich.enrich_offers(latest), store)
     stored = history_store.read_history(spark, store)
     new = stored.join(written, "batch_id", "left_semi")
-    if not stored.isEmpty():
+    if not rows.isEmpty():
         batch_id, batch_ts = deliveries.newest_key(stored, "batch_ts")
         newest = deliveries.rows_of(stored, batch_id, "batch_ts", batch_ts)
         csv_outputs.write_snapshot(newest, snapshot_path)
-    csv_outputs.append_csv_log(new, log_path)
-    catalog.publish_table(history.serving_projection(new), database, table, table_location)
+        csv_outputs.append_csv_log(new, log_path)
+        catalog.publish_table(history.serving_projection(new), database, table, table_location)
+    new_runs.write.mode("append").parquet(handled)
     return new
 
 
+def _handled_runs(spark: SparkSession, handled: str) -> DataFrame:
+    """Runs recorded as done; none before the first call."""
+    try:
+        return spark.read.schema("run_id long").parquet(handled)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return spark.createDataFrame([], "run_id long")
+        raise
+
+
 def monthly_offer_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the refresh over the stored captures and runs, into a store that
     starts from the stored history; returns the history afterwards."""
@@ -69,6 +95,7 @@ def monthly_offer_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         store,
         os.path.join(area, "snapshot"),
         os.path.join(area, "log"),
+        os.path.join(area, "handled"),
         "vitrine",
         "serving_refresh_" + os.path.basename(area).split("-")[-1][:12],
         os.path.join(area, "serving"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from vitrine.functions.formatting import in_utc
 from vitrine import rules, schema
 from vitrine.sources.landing import CSV_OPTIONS, READ_OPTIONS
 
@@ -67,7 +68,7 @@ def read_raw_files(spark: SparkSession, folder: str, pattern: str = "*.csv") ->
             *[F.col(f"`{h}`").alias(name) for h, name in RAW_HEADERS],
             F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.file_name").alias("_name"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("_mtime"),
+            in_utc(F.col("_metadata.file_modification_time")).alias("_mtime"),
             F.monotonically_increasing_id().alias("_seq"),
         )
     )

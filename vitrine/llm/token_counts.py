@@ -3,7 +3,7 @@
 The tokenizer never joins characters across the beginning of a word, so a
 text's tokens are those of its pre-tokens: words with the spaces before them,
 and line ends. Each distinct pre-token of the corpus is tokenized once. The
-commonest counts go to every executor as a table of fixed size; the rest are
+commonest counts go to every executor as a table of bounded size; the rest are
 joined to the frequencies in each document.
 """
 
@@ -21,7 +21,8 @@ from sentencepiece import SentencePieceProcessor
 
 from vitrine.session import work_area
 
-COMMON = 400_000
+# a pre-token is common if it makes up this share of all, so no more than 4 million can be
+COMMON_SHARE = 1 / 4_000_000
 FLUSH = 400_000
 _PRE_TOKEN = re.compile("\n|[ ▁]*[^ ▁\n]+|[ ▁]+")
 
@@ -74,7 +75,8 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     folder = work_area(spark, "pieces")
     counted.withColumn("pieces", F.pandas_udf(pieces, "int")("token")).write.parquet(folder)
     counted = spark.read.parquet(folder)
-    common = counted.orderBy(F.desc("n"), "token").limit(COMMON).select("token", "pieces").toPandas()
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    common = counted.where(F.col("n") > total * COMMON_SHARE).select("token", "pieces").toPandas()
     known = spark.sparkContext.broadcast(dict(zip(common["token"], common["pieces"].tolist(), strict=True)))
 
     def split(texts: pd.Series) -> pd.DataFrame:

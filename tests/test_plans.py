@@ -49,4 +49,5 @@ def test_facet_ranking_window_is_over_values_only(spark, tables_dir, plan_of):
     table) in one task; the offer rows themselves are only aggregated."""
     text = plan_of(dashboard.facet_values(spark, tables_dir))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
-    assert "Aggregate" in text
+    # the values' first appearances are stored, so the ranking reads no history row
+    assert "Window" in text and "Scan parquet" not in text

@@ -82,7 +82,8 @@ def fit(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_sample)
     )
-    slots = F.pandas_udf(lambda texts: pd.Series([term_slots(t) for t in texts]), "array<int>")
+    # packed, because the driver would otherwise hold an object for every slot
+    slots = F.pandas_udf(lambda texts: pd.Series([term_slots(t).tobytes() for t in texts]), "binary")
     sample = (
         documents.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
@@ -90,7 +91,7 @@ def fit(
         .toPandas()
         .sort_values("doc_id", kind="stable")
     )
-    terms = [np.asarray(s, np.int32) for s in sample["slots"]]
+    terms = [np.frombuffer(s, np.int32) for s in sample["slots"]]
     return _train(terms, sample["toxic"].to_numpy(float), rank, steps)
 
 
@@ -99,7 +100,7 @@ def _train(terms: list[np.ndarray], toxic: np.ndarray, rank: int, steps: int) ->
     none = FactorizationMachine(np.empty(0, np.int32), 0.0, np.empty(0), np.empty((0, rank)))
     if positive in (0, n):
         return none if n == 0 else FactorizationMachine(none.slots, float(np.log((positive + 0.5) / (n - positive + 0.5))), none.linear, none.factors)
-    rows = np.repeat(np.arange(n), [len(t) for t in terms])
+    rows = np.repeat(np.arange(n, dtype=np.int32), [len(t) for t in terms])
     ids = np.concatenate(terms)
     # keep terms whose share of documents differs between the classes by four standard errors
     seen = np.bincount(ids, minlength=1 << SLOT_BITS)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import html
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -61,3 +62,26 @@ def test_extraction_matches_html_tokenizer(spark, pages):
         row = got[i + 1]
         for name in ("products", "brands", "prices", "originals"):
             assert list(row[name]) == want[name], (name, markup)
+
+
+NAME = "ProductCardDescription"
+
+
+@pytest.mark.parametrize(
+    ("markup", "products"),
+    [
+        ('<p data-component="productcarddescription">a</p>', []),
+        (f"<p title=\" data-component='{NAME}'\">a</p>", []),
+        (f'<p data-component="{NAME}">cal&ccedil;a &eacute; 5&euro; AT&T &nosuch;</p>', ["calça é 5€ AT&T &nosuch;"]),
+        (f'<p data-component="{NAME}">&#38;lt; &amp;lt; &#0; &#x1F9E5; &#99999999999;</p>', ["&lt; &lt; \ufffd 🧥 \ufffd"]),
+        (f'<p title="a>b" data-component="{NAME}" alt="a>b">x<b title="c>d">y</b></p>', ["xy"]),
+        (f'<li><p data-component="{NAME}">one<p data-component="{NAME}">two</li><li><p data-component={NAME}>three', ["one", "two", "three"]),
+        (f'<p data-component="{NAME}">kept</p><!-- <p data-component="{NAME}">hidden</p>', ["kept"]),
+        (None, None),
+    ],
+)
+def test_loose_markup(spark, markup, products):
+    page = spark.createDataFrame([(1, 1, 1, TS, "https://example.com/", markup)], schema.PAGES)
+    assert captures.card_field_lists(page).first()["products"] == products
+    if products is not None:
+        assert captures.cards_per_capture(page).first()["n_cards"] == len(products)

@@ -9,41 +9,48 @@ one left-to-right pass, as an HTML tokenizer would skip it.
 
 from __future__ import annotations
 
+import json
 import re
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vitrine import rules
 
-# Scripts, styles and comments: whichever starts first is consumed whole.
-_NON_CONTENT = r"(?is)<!--.*?-->|<script\b.*?</script\s*>|<style\b.*?</style\s*>"
-
-# Named character references decoded besides numeric ones; ``&amp;`` is
-# decoded last so that ``&amp;lt;`` becomes the text ``&lt;``.
-_NAMED_ENTITIES = (
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&apos;", "'"),
-    ("&nbsp;", "\u00a0"),
+# Scripts, styles and comments: whichever starts first is consumed whole, to
+# the end of the markup when it is never closed.
+_NON_CONTENT = (
+    r"(?is)<!--(?:-?>|.*?(?:--!?>|\z))"
+    r"|<script(?=[\s/>]).*?(?:</script\s*>|\z)"
+    r"|<style(?=[\s/>]).*?(?:</style\s*>|\z)"
 )
-_AMP = ("&amp;", "&")
 
-_DECIMAL_REF = r"&#([0-9]{1,8});"
-_HEX_REF = r"&#[xX]([0-9a-fA-F]{1,8});"
+_VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+)"""
+_ATTRIBUTE = rf"[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
+_TAG = rf"</?+[a-zA-Z][^\s/>]*+(?:{_ATTRIBUTE})*+[\s/]*+>"
+
+# A paragraph without an end tag ends where one of these elements starts or ends.
+_PARAGRAPH_ENDS = (
+    "address|article|aside|blockquote|body|dd|details|dialog|div|dl|dt|fieldset|figcaption|figure"
+    "|footer|form|h[1-6]|header|hgroup|hr|html|li|main|menu|nav|ol|p|pre|search|section|table"
+    "|tbody|td|tfoot|th|thead|tr|ul"
+)
+_CONTENT = rf"(?:[^<]++|(?!</?(?i:{_PARAGRAPH_ENDS})[\s/>])(?:{_TAG}|<))*+"
+
+_REFERENCE = r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[a-zA-Z][a-zA-Z0-9]*);?"
 
 
 def field_pattern(component: str) -> str:
     """Regex capturing the inner markup of each ``<p>`` element whose
     ``data-component`` attribute is exactly ``component``; other attributes
-    may come before or after it, quoted either way."""
+    may come before or after it and hold any text."""
     name = re.escape(component)
-    value = rf"""(?:"{name}"|'{name}'|{name}(?=[\s/>]))"""
+    value = rf"""(?:"{name}"|'{name}'|{name}(?=[\s>]))"""
+    attribute = r"[\s/]*+(?i:data-component)"
     return (
-        r"(?is)<p(?=[\s>])[^>]*?(?<=[\s\"'])data-component\s*=\s*"
-        + value
-        + r"[^>]*>(.*?)</p\s*>"
+        rf"<[pP](?=[\s/>])(?:(?!{attribute}[\s/>=]){_ATTRIBUTE})*+"
+        rf"{attribute}\s*+=\s*+{value}(?:{_ATTRIBUTE})*+[\s/]*+>({_CONTENT})"
     )
 
 
@@ -66,33 +73,26 @@ def _char_of(code_point: Column) -> Column:
     ).otherwise("\ufffd")
 
 
-def _decode_numeric(text: Column, pattern: str, to_code_point) -> Column:
-    """Replace each distinct numeric reference matched by ``pattern`` (whose
-    group 1 holds the digits) with its character, by literal replacement."""
-    refs = F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 0))
-    return F.aggregate(
-        refs,
-        text,
-        lambda acc, ref: F.replace(
-            acc, ref, _char_of(to_code_point(F.regexp_extract(ref, pattern, 1)))
-        ),
+def _decode_reference(piece: Column) -> Column:
+    """The character that a reference stands for; other text unchanged."""
+    digits = F.regexp_extract(piece, "^&#[xX]?0*([0-9a-fA-F]*)", 1)
+    # eight digits hold every code point and never overflow
+    hexadecimal = F.when(F.length(digits) <= 8, F.conv(digits, 16, 10).try_cast("int"))
+    names = F.from_json(F.lit(json.dumps(html5)), "map<string,string>")
+    return (
+        F.when(piece.rlike("^&#[xX]"), _char_of(hexadecimal))
+        .when(piece.startswith("&#"), _char_of(digits.try_cast("int")))
+        .when(piece.startswith("&"), F.coalesce(F.try_element_at(names, F.substring(piece, 2, 64)), piece))
+        .otherwise(piece)
     )
 
 
 def decode_entities(text: Column) -> Column:
-    """Decode numeric and common named character references, ``&amp;``
-    last."""
-    out = F.when(
-        text.contains("&#"),
-        _decode_numeric(
-            _decode_numeric(text, _DECIMAL_REF, lambda d: d.try_cast("int")),
-            _HEX_REF,
-            lambda h: F.conv(h, 16, 10).try_cast("int"),
-        ),
-    ).otherwise(text)
-    for ref, char in _NAMED_ENTITIES + (_AMP,):
-        out = F.replace(out, F.lit(ref), F.lit(char))
-    return out
+    """Decode numeric and named character references, each once: ``&amp;lt;``
+    becomes the text ``&lt;``. Unknown names stay as written."""
+    pieces = F.regexp_extract_all(text, F.lit(rf"{_REFERENCE}|[^&]+|&"), 0)
+    decoded = F.array_join(F.transform(pieces, _decode_reference), "")
+    return F.when(text.contains("&"), decoded).otherwise(text)
 
 
 def element_text(inner: Column) -> Column:
@@ -100,7 +100,7 @@ def element_text(inner: Column) -> Column:
     character references decoded, non-breaking spaces made spaces, runs of
     whitespace collapsed to one space and the ends trimmed. Empty markup
     gives an empty string."""
-    no_tags = F.regexp_replace(inner, r"<[^>]*>", "")
+    no_tags = F.regexp_replace(inner, rf"{_TAG}|<[!?/][^>]*+>", "")
     decoded = decode_entities(no_tags)
     spaced = F.replace(decoded, F.lit("\u00a0"), F.lit(" "))
     return F.trim(F.regexp_replace(spaced, r"\s+", " "))
@@ -113,10 +113,9 @@ def card_field_texts(content: Column, component: str) -> Column:
     return F.transform(items, element_text)
 
 
-def card_fields(html: Column) -> dict[str, Column]:
+def card_fields(content: Column) -> dict[str, Column]:
     """The four field lists of a capture, keyed products, brands, prices and
-    originals."""
-    content = strip_non_content(html)
+    originals; ``content`` is markup already stripped of non-content blocks."""
     return {
         name: card_field_texts(content, component)
         for name, component in rules.CARD_FIELD_COMPONENTS.items()

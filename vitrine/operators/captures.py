@@ -25,8 +25,10 @@ FIELD_LISTS = list(rules.CARD_FIELD_COMPONENTS)  # products, brands, prices, ori
 
 def card_field_lists(pages: DataFrame) -> DataFrame:
     """Per capture: the four ordered field lists (markup is dropped)."""
-    fields = card_fields(F.col("html"))
-    return pages.select(*CAPTURE_KEYS, *[fields[name].alias(name) for name in FIELD_LISTS])
+    # its own step, so that the markup is stripped once for all four lists
+    stripped = pages.select(*CAPTURE_KEYS, strip_non_content(F.col("html")).alias("content"))
+    fields = card_fields(F.col("content"))
+    return stripped.select(*CAPTURE_KEYS, *[fields[name].alias(name) for name in FIELD_LISTS])
 
 
 def cards_per_capture(pages: DataFrame) -> DataFrame:

@@ -85,6 +85,17 @@ def test_benchmark_passages(spark, texts):
     assert decontamination.find_benchmark_passages(documents.limit(0), items.limit(0)).count() == 0
 
 
+def test_benchmark_passages_cut_at_either_end(spark):
+    rng = random.Random(4)
+    items = [[f"w{rng.randrange(3000)}" for _ in range(60)] for _ in range(80)]
+    other = [f"x{k}" for k in range(80)]
+    cut = [other[:20] + words[:54] + other[20:] if k % 2 else other[:20] + words[6:] + other[20:] for k, words in enumerate(items)]
+    benchmark = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(items)], "item_id long, text string")
+    found = decontamination.find_benchmark_passages(table(spark, [" ".join(words) for words in cut]), benchmark).where("doc_id is not null")
+    # six replaced words at an end change 6 of 56 shingles
+    assert {(r["doc_id"], r["item_id"], round(r["similarity"], 4)) for r in found.collect()} == {(k, k, round(50 / 62, 4)) for k in range(80)}
+
+
 def test_toxicity_learns_pairs_of_terms():
     rng = random.Random(3)
     texts, labels = [], []

@@ -1,17 +1,13 @@
 """Benchmark passages inside documents, found with built-in Spark functions only.
 
-Windows of a document as long as a benchmark item are fingerprinted with
-SimHash and looked up by the blocks of their bits: two fingerprints that differ
-in at most ``RADIUS`` bits agree on at least one of ``RADIUS + 1`` blocks. What
-is close enough is then compared exactly, by the word shingles that window and
-item share. Only windows that share a shingle with an item are fingerprinted,
-since no other can be similar.
+Windows of a document as long as a benchmark item are compared with it by the
+word shingles that both have. The shingles themselves lead from a window to the
+items, so every item that shares one is compared exactly and no other can be
+similar.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +15,7 @@ from vitrine.llm.storage import ID_KEY, TEXT_KEY, id_key
 
 SHINGLE = 5
 SIMILARITY = 0.8
-RADIUS = 12
-# a table of 12-byte shingle rows below this many is small enough for every executor
+# a table of shingle rows below this many is small enough for every executor
 BROADCAST_SHINGLES = 2_000_000
 
 
@@ -53,35 +48,6 @@ def with_shingles(documents: DataFrame) -> DataFrame:
     )
 
 
-def simhash(words: Column) -> Column:
-    """64 bits, each set if it is set in the hashes of most words.
-
-    Two counters share a number: a bit of each half is summed for all words at
-    once, after raising the counters so that more than half of the words reach
-    the counter's highest bit.
-    """
-    ones = F.lit((1 << 32) + 1)
-    lift = F.lit((((1 << 30) - 1) << 32) + (1 << 31) - 1) - F.floor(F.size(words) / 2) * ones
-
-    def majority(k: int) -> Column:
-        counts = F.aggregate(words, lift, lambda total, word: total + F.shiftrightunsigned(F.xxhash64(word), k).bitwiseAND(ones))
-        low, high = (F.shiftrightunsigned(counts, top).bitwiseAND(F.lit(1).cast("long")) for top in (31, 62))
-        return F.shiftleft(low, k).bitwiseOR(F.shiftleft(high, k + 32))
-
-    return reduce(Column.bitwiseOR, map(majority, range(32)))
-
-
-def bit_blocks(fingerprint: Column) -> Column:
-    """The fingerprint cut into ``RADIUS + 1`` numbered blocks."""
-    edges = [64 * k // (RADIUS + 1) for k in range(RADIUS + 2)]
-    return F.array(
-        *[
-            F.struct(F.lit(k).alias("part"), F.shiftrightunsigned(fingerprint, a).bitwiseAND(F.lit((1 << b - a) - 1)).alias("value"))
-            for k, (a, b) in enumerate(zip(edges, edges[1:], strict=False))
-        ]
-    )
-
-
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Each benchmark item found in a document, at its best matching place.
 
@@ -99,9 +65,12 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, similari
     """
     items = benchmark.select("item_id", word_list(F.col("text")).alias("item_words")).where("size(item_words) > 0").distinct()
     items = items.withColumn("length", F.size("item_words"))
-    places = items.select("length", F.posexplode(shingles(F.col("item_words"))).alias("offset", "shingle")).distinct()
-    if places.limit(BROADCAST_SHINGLES).count() < BROADCAST_SHINGLES:
-        places = F.broadcast(places)
+    item = ["item_id", F.xxhash64("item_words").alias("item_hash"), "length"]
+    parts = items.select(*item, F.posexplode(shingles(F.col("item_words"))).alias("offset", "shingle"))
+    places = parts.select("length", "offset", "shingle").distinct()
+    sought = parts.groupBy("item_id", "item_hash", "length", "shingle").agg(F.count("*").alias("there"))
+    if parts.limit(BROADCAST_SHINGLES).count() < BROADCAST_SHINGLES:
+        places, sought = F.broadcast(places), F.broadcast(sought)
     # a generator keeps the words from being split again for every use
     words = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(F.array(word_list(F.col("text")))).alias("words"))
     start = F.greatest(F.col("place") - F.col("offset"), F.lit(0))
@@ -111,8 +80,7 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, similari
         .select("doc_id", "text_hash", "length", start.alias("first_word"), F.expr("slice(words, greatest(place - offset, 0) + 1, length)").alias("window"))
         .distinct()
     )
-    near = _within_radius(windows, items)
-    shared = _shingle_similarity(near)
+    shared = _shingle_similarity(windows, sought)
     best = F.max(F.struct("similarity", -F.col("first_word"))).alias("best")
     return (
         shared.where(F.col("similarity") >= similarity)
@@ -130,29 +98,17 @@ def without_benchmark_passages(documents: DataFrame, benchmark: DataFrame, simil
     return keyed.join(marked, [ID_KEY, TEXT_KEY], "left_anti").select(*documents.columns)
 
 
-def _within_radius(windows: DataFrame, items: DataFrame) -> DataFrame:
-    """Windows with the items of their length whose fingerprints differ in few bits."""
-    # as generator outputs, fingerprints are computed once however often they are used
-    marked = windows.select("*", F.explode(F.array(simhash(F.col("window")))).alias("bits"))
-    known = items.select("*", F.explode(F.array(simhash(F.col("item_words")))).alias("item_bits"))
-    return (
-        marked.select("*", F.inline(bit_blocks(F.col("bits"))))
-        .join(known.select("*", F.inline(bit_blocks(F.col("item_bits")))), ["length", "part", "value"])
-        .where(F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits"))) <= RADIUS)
-        .select("doc_id", "text_hash", "first_word", "item_id", "window", "item_words")
-        .distinct()
-    )
-
-
-def _shingle_similarity(pairs: DataFrame) -> DataFrame:
-    """Shared part of the counted shingles of ``window`` and ``item_words``."""
-    key = ["doc_id", "text_hash", "first_word", "item_id"]
-    own = F.transform(shingles(F.col("window")), lambda s: F.struct(s.alias("shingle"), F.lit(1).alias("here"), F.lit(0).alias("there")))
-    other = F.transform(shingles(F.col("item_words")), lambda s: F.struct(s.alias("shingle"), F.lit(0).alias("here"), F.lit(1).alias("there")))
+def _shingle_similarity(windows: DataFrame, sought: DataFrame) -> DataFrame:
+    """Windows with the items of their length that share a shingle, and the shared part of their counted shingles."""
+    key = ["doc_id", "text_hash", "first_word", "item_id", "item_hash", "both"]
+    # a list shorter than a shingle counts as one
+    both = F.greatest(F.size("window") - SHINGLE + 1, F.lit(1)) + F.greatest(F.col("length") - SHINGLE + 1, F.lit(1))
     return (
-        pairs.select(*key, F.inline(F.concat(own, other)))
-        .groupBy(*key, "shingle")
-        .agg(F.sum("here").alias("here"), F.sum("there").alias("there"))
+        windows.select("doc_id", "text_hash", "first_word", "length", both.alias("both"), F.explode(shingles(F.col("window"))).alias("shingle"))
+        .join(sought, ["length", "shingle"])
+        .groupBy(*key, "shingle", "there")
+        .agg(F.count("*").alias("here"))
         .groupBy(*key)
-        .agg((F.sum(F.least("here", "there")) / F.sum(F.greatest("here", "there"))).alias("similarity"))
+        .agg(F.sum(F.least("here", "there")).alias("common"))
+        .withColumn("similarity", F.col("common") / (F.col("both") - F.col("common")))
     )

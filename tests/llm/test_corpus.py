@@ -153,6 +153,8 @@ def test_plain_personal_data_equals_the_patterns():
         ("jane [at] example (dot) com", "jane [at] example (dot) com", "email"),
         ("call +1 five five five 0 1 two three", "+1 five five five 0 1 two three", "phone"),
         ("card ４１１１ １１１１ １１１１ １１１１!", "４１１１ １１１１ １１１１ １１１１", "card"),
+        ("mail jane@example dot com", "jane@example dot com", "email"),
+        ("+one 5 5 5 0 1 2 3", "+one 5 5 5 0 1 2 3", "phone"),
     ],
 )
 def test_disguised_personal_data_maps_back(text, part, kind):
@@ -160,6 +162,18 @@ def test_disguised_personal_data_maps_back(text, part, kind):
     assert personal_data.redact(text, personal_data.find(text)) == text.replace(part, f"[{kind}]")
 
 
+def test_quick_test_passes_every_disguise():
+    rng = random.Random(6)
+    pieces = ["jane", "example", "com", "@", "+", ".", "(", " at ", " dot ", " DOT ", "[at]", "( dot }", "<At >", "one", "Five", "ſix", "nıne", "oh", "5", "0", " ", "-", " ", "-", "\n", "а", "é"]
+    changed = 0
+    for _ in range(60_000):
+        text = "".join(rng.choices(pieces, k=rng.randint(1, 14)))
+        if personal_data.normalise(text)[0] != text:
+            changed += 1
+            assert personal_data.may_be_disguised(text), text
+    assert changed > 1000
+
+
 def test_personal_data_of_odd_texts(spark):
     rows = spark.createDataFrame([(None,), ("",), ("a@b.co",)], "text string")
     got = rows.select(F.size(personal_data.personal_data(F.col("text"))), personal_data.without_personal_data(F.col("text"))).collect()

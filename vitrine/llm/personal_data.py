@@ -44,6 +44,8 @@ _DISGUISE = re.compile(
 )
 _LOOKS_ALIKE = re.compile(f"[{''.join(map(chr, _LOOKALIKES))}]")
 _BRACKETED = re.compile(r"[\[({<] ?(?:at|dot) ?[\])}>]")
+# what follows the first of the spelled digits
+_MORE_DIGITS = re.compile(rf"(?:[ -](?:{_DIGIT}|[0-9])){{3}}", re.IGNORECASE)
 
 Span = tuple[str, int, int]
 
@@ -81,14 +83,15 @@ def _is_card(written: str) -> bool:
 
 
 def may_be_disguised(text: str) -> bool:
-    """Whether a text has anything that ``normalise`` replaces; a quick test that most texts fail."""
-    if not text.isascii() and _LOOKS_ALIKE.search(text):
+    """Whether a text may have anything that ``normalise`` replaces; a quick test that most texts fail.
+
+    It holds for every text that ``normalise`` would change, and for some others.
+    """
+    if not text.isascii() and _LOOKS_ALIKE.search(text) or _MORE_DIGITS.search(text):
         return True
     text = text.lower()
-    if " at " in text and " dot " in text or _BRACKETED.search(text):
-        return True
-    text = text.replace("-", " ")
-    return any(f" {word} " in text for word in _DIGITS)
+    # an unbracketed "at" counts only before a host with a "dot"
+    return " dot " in text or _BRACKETED.search(text) is not None
 
 
 def normalise(text: str) -> tuple[str, list[int], list[tuple[int, int]]]:

@@ -58,3 +58,22 @@ def test_all_outputs_after_one_run_and_after_a_second(spark, tables_dir, tmp_pat
     assert len(newest) == 1
     assert run() == 0
     assert sizes() == [want] * 4
+
+
+def test_a_run_waits_for_its_captures(spark, tables_dir, tmp_path):
+    place = {k: str(tmp_path / k) for k in ("landing", "store", "snapshot", "log", "handled", "serving")}
+    per_run = captures.extract_offers(spark, tables_dir).groupBy("run_id").count().orderBy("run_id").limit(2).collect()
+    (early, n_early), (late, n_late) = per_run
+    pages = tables.offer_pages(spark, tables_dir).where(F.col("run_id").isin(early, late))
+    runs = tables.scrape_runs(spark, tables_dir).where(F.col("run_id").isin(early, late))
+
+    def run(arrived):
+        new = refresh.refresh(
+            arrived, runs, place["landing"], place["store"], place["snapshot"], place["log"],
+            place["handled"], "vitrine", "serving_late", place["serving"],
+        )
+        return new.count()
+
+    assert run(pages.where(F.col("run_id") == early)) == n_early
+    assert run(pages) == n_late
+    assert run(pages) == 0

@@ -38,7 +38,8 @@ def refresh(
     a name counts as used once its batch is stored. ``handled`` is the folder
     that records the runs done, so another call with the same folders and no
     new runs adds nothing. A run counts as done when all its outputs are
-    written; one that fails before is landed again by the next call.
+    written; one that fails before is landed again by the next call, and one
+    without any capture in ``pages`` waits for a call that has some.
     ``also_used`` lists further batch ids that new names must avoid, such as
     batches landed elsewhere."""
     spark = pages.sparkSession
@@ -50,7 +51,8 @@ def refresh(
     if also_used is not None:
         used = used.unionByName(also_used.select("batch_id"))
     checkpoint_root(spark)
-    new_runs = runs.select("run_id").checkpoint()
+    captured = pages.select("run_id").distinct()
+    new_runs = runs.select("run_id").join(captured, "run_id", "left_semi").checkpoint()
     rows = landed_batch_rows(pages.join(new_runs, "run_id", "left_semi"), runs, used).checkpoint()
     written = rows.select("batch_id").distinct()
     if not rows.isEmpty():

@@ -216,3 +216,12 @@ def test_fingerprints_add_up():
     words = [f"w{k}" for k in range(800)]
     half = fingerprints.likeness(fingerprints.fingerprint(" ".join(words)), fingerprints.fingerprint(" ".join([*words[:400], *words[:0:-2]])))
     assert 0.3 < half < 0.7
+
+
+def test_likeness_of_texts_with_many_repeats():
+    one, two = (fingerprints.fingerprint("ha " * n) for n in (32_760, 32_790))
+    assert fingerprints.likeness(one, two) > 0.99
+    line = fingerprints.fingerprint("ha " * 20_000)
+    both = fingerprints.add(line, line)
+    assert both == fingerprints.fingerprint("\n".join(["ha " * 20_000] * 2)) and fingerprints.remove(both, line) == line
+    assert fingerprints.likeness(both, one) > 0.9

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from vitrine.llm.terms import hash_words, join_hashes
 
 EXACT, SKETCH, SHINGLE = 4, 256, 3
-WIDTH = EXACT * 8 + SKETCH * 2
+WIDTH = EXACT * 8 + SKETCH * 4
 
 
 def fingerprint(text: str | None) -> bytes:
@@ -47,23 +47,25 @@ def _sketch(lines: list[list[bytes]]) -> np.ndarray:
 
 
 def _pack(exact: np.ndarray, sketch: np.ndarray) -> bytes:
-    return exact.astype("<u8").tobytes() + sketch.astype("<u2").tobytes()
+    # the upper halves are all zero unless a counter leaves 16 bits, so they compress to almost nothing
+    return exact.astype("<u8").tobytes() + sketch.astype("<i2").tobytes() + ((sketch + (1 << 15)) >> 16).astype("<i2").tobytes()
 
 
 def _unpack(print_: bytes) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(print_, "<u8", EXACT), np.frombuffer(print_, "<i2", SKETCH, EXACT * 8)
+    low, high = np.frombuffer(print_, "<i2", 2 * SKETCH, EXACT * 8).astype(np.int64).reshape(2, SKETCH)
+    return np.frombuffer(print_, "<u8", EXACT), low + (high << 16)
 
 
 def add(one: bytes, other: bytes) -> bytes:
     """Fingerprint of the lines of both texts together."""
     (a, x), (b, y) = _unpack(one), _unpack(other)
-    return _pack(a + b, x.astype(np.int64) + y)
+    return _pack(a + b, x + y)
 
 
 def remove(whole: bytes, part: bytes) -> bytes:
     """Fingerprint of a text without some of its lines."""
     (a, x), (b, y) = _unpack(whole), _unpack(part)
-    return _pack(a - b, x.astype(np.int64) - y)
+    return _pack(a - b, x - y)
 
 
 def likeness(one: bytes, other: bytes) -> float:

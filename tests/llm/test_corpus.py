@@ -123,6 +123,13 @@ def test_toxicity_on_held_out_documents(spark, tables_dir):
     assert [r["s"] for r in odd.collect()] == [0.5, 0.5]
 
 
+def test_toxicity_sample_has_one_text_for_each_label(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_train", lambda terms, toxic, *_: [(t.tolist(), y) for t, y in zip(terms, toxic, strict=True)])
+    documents = spark.createDataFrame([(1, "b"), (1, "a"), (1, "a"), (1, None), (2, None), (3, "c")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, toxic int")
+    assert toxicity.fit(documents, labels) == [(toxicity.term_slots("a").tolist(), 1.0), ([], 0.0)]
+
+
 def test_repeated_strings_equal_brute_force(spark, texts):
     rows = {(r["doc_id"], r["n_bytes"]): r for r in suffix_dedup.remove_repeats(table(spark, texts)).where("doc_id is not null").collect()}
     seen = set()

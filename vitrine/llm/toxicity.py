@@ -72,7 +72,8 @@ def fit(
     ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1). Of more labels, those
     with the smallest hashed ids are taken, so the sample is the same in every
     run. Null ids and labels are left out; a document with several labels is
-    toxic if one says so. Without labels of both kinds the model gives every
+    toxic if one says so, and of several texts with one id the first in order
+    counts. Without labels of both kinds the model gives every
     text the share of toxic labels (0.5 without any label).
     """
     chosen = (
@@ -87,6 +88,8 @@ def fit(
     sample = (
         documents.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
+        .groupBy("doc_id", "toxic")
+        .agg(F.min("text").alias("text"))
         .select("doc_id", "toxic", slots("text").alias("slots"))
         .toPandas()
         .sort_values("doc_id", kind="stable")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import decontamination, jaccard_join, mixing, personal_data, toxicity
+from vitrine.llm import decontamination, fill_in_middle, jaccard_join, mixing, personal_data, toxicity, vector_links
 from vitrine.llm.storage import keep
 from vitrine.llm.suffix_dedup import remove_repeats
 from vitrine.llm.token_counts import count_tokens
@@ -74,3 +74,18 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return left.select(
         "doc_id", "n_bytes", removed.cast("long").alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def filled_middles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is rearranged for filling in its middle, with digests of the result and of the text rebuilt from it."""
+    made = fill_in_middle.rearrange(_table(spark, tables_dir, "documents"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings of one label linked by a cosine of at least 0.98, with the one of each group to keep."""
+    return vector_links.link_vectors(_table(spark, tables_dir, "embeddings"))

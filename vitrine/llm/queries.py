@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import decontamination, fill_in_middle, jaccard_join, mixing, personal_data, toxicity, vector_links
+from vitrine.llm import decontamination, fill_in_middle, jaccard_join, lexical_search, mixing, personal_data, toxicity, vector_links
 from vitrine.llm.storage import keep
 from vitrine.llm.suffix_dedup import remove_repeats
 from vitrine.llm.token_counts import count_tokens
@@ -89,3 +89,8 @@ def filled_middles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Embeddings of one label linked by a cosine of at least 0.98, with the one of each group to keep."""
     return vector_links.link_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by an exact lexical score."""
+    return lexical_search.best_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

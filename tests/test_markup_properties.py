@@ -85,3 +85,17 @@ def test_loose_markup(spark, markup, products):
     assert captures.card_field_lists(page).first()["products"] == products
     if products is not None:
         assert captures.cards_per_capture(page).first()["n_cards"] == len(products)
+
+
+def test_cards_quoted_inside_attributes_scripts_and_comments_do_not_count(spark):
+    """All markup here is made up for the test."""
+    card = '<p data-component="PriceFinal">R$ 1</p><p data-component="ProductCardDescription">Fake</p>'
+    markup = (
+        f"<ul><li><img alt='{card}' src=x><!-- {card} --><script>let a = '{card}'</script>"
+        f"<p title='a > b {card}' data-component='ProductCardDescription' class=\"<p>\">Coat <b title='</p>'>red</b></p>"
+        f"<P class=x data-component=PriceFinal>R$ 2</P></li></ul>"
+    )
+    page = spark.createDataFrame([(1, 1, 1, TS, "u", markup)], schema.PAGES)
+    row = captures.card_field_lists(page).first()
+    assert (row["products"], row["prices"]) == (["Coat red"], ["R$ 2"])
+    assert captures.cards_per_capture(page).first()["n_cards"] == 1

@@ -3,10 +3,12 @@ publishes them next to the stored history."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import spark_rows
 from vitrine.plans import captures, refresh
-from vitrine.sources import csv_outputs, history_store, landing, tables
+from vitrine.sources import csv_outputs, landing, tables
 
 
 def test_refresh_adds_each_run_as_a_new_batch(spark, tables_dir):
@@ -32,48 +34,76 @@ def test_refresh_adds_each_run_as_a_new_batch(spark, tables_dir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def _stores(tmp_path, table, earlier=None):
+    return refresh.Stores(str(tmp_path), "vitrine", table, earlier)
+
+
+def _sizes(spark, stores):
+    return [
+        landing.read_raw_batches(spark, stores.path("landing")).count(),
+        stores.history(spark).count(),
+        csv_outputs.read_csv_log(spark, stores.path("log")).count(),
+        spark.table(f"vitrine.{stores.table}").count(),
+    ]
+
+
 def test_all_outputs_after_one_run_and_after_a_second(spark, tables_dir, tmp_path):
-    place = {k: str(tmp_path / k) for k in ("landing", "store", "snapshot", "log", "handled", "serving")}
+    stores = _stores(tmp_path, "serving_twice")
     pages, runs = tables.offer_pages(spark, tables_dir), tables.scrape_runs(spark, tables_dir)
     want = captures.extract_offers(spark, tables_dir).count()
-
-    def run():
-        new = refresh.refresh(
-            pages, runs, place["landing"], place["store"], place["snapshot"], place["log"],
-            place["handled"], "vitrine", "serving_twice", place["serving"],
-        )
-        return new.count()
-
-    def sizes():
-        return [
-            landing.read_raw_batches(spark, place["landing"]).count(),
-            history_store.read_history(spark, place["store"]).count(),
-            csv_outputs.read_csv_log(spark, place["log"]).count(),
-            spark.table("vitrine.serving_twice").count(),
-        ]
-
-    assert want > 0 and run() == want
-    assert sizes() == [want] * 4
-    newest = csv_outputs.read_snapshot(spark, place["snapshot"]).select("batch_id").distinct().collect()
+    assert want > 0 and refresh.refresh(pages, runs, stores).count() == want
+    assert _sizes(spark, stores) == [want] * 4
+    newest = csv_outputs.read_snapshot(spark, stores.path("snapshot")).select("batch_id").distinct().collect()
     assert len(newest) == 1
-    assert run() == 0
-    assert sizes() == [want] * 4
+    assert refresh.refresh(pages, runs, stores).count() == 0
+    assert _sizes(spark, stores) == [want] * 4
+
+
+@pytest.mark.parametrize("noted", [True, False])
+def test_a_broken_off_refresh_is_finished_under_the_same_names(spark, tables_dir, tmp_path, monkeypatch, noted):
+    """It may stop in a store, or when the store is written but not noted as done."""
+    pages, runs = tables.offer_pages(spark, tables_dir), tables.scrape_runs(spark, tables_dir)
+    few = [r[0] for r in captures.drop_empty_runs(spark, tables_dir).orderBy("run_id").limit(3).collect()]
+    pages, runs = pages.where(F.col("run_id").isin(few)), runs.where(F.col("run_id").isin(few))
+    stores = _stores(tmp_path, f"serving_broken_{noted}".lower())
+    stopped, names = set(), []
+    note = refresh._note
+
+    def stop(store):
+        if store not in stopped:
+            stopped.add(store)
+            raise InterruptedError(store)
+
+    def stop_after_note(rows, where, name):
+        note(rows, where, name)
+        if name == "written":
+            stop(rows.first()["store"])
+
+    if noted:
+        monkeypatch.setattr(refresh, "_note", stop_after_note)
+    for _ in refresh.WRITE_ORDER:
+        with pytest.raises(InterruptedError):
+            refresh.refresh(pages, runs, stores, after_store=None if noted else stop)
+        names.append({r[0] for r in landing.existing_batches(spark, stores.path("landing")).collect()})
+    refresh.refresh(pages, runs, stores, after_store=None if noted else stop)
+    want = captures.extract_offers(spark, tables_dir).where(F.col("run_id").isin(few)).count()
+    assert _sizes(spark, stores) == [want] * 4
+    assert all(n == names[0] and len(n) == len(few) for n in names)
 
 
 def test_a_run_waits_for_its_captures(spark, tables_dir, tmp_path):
-    place = {k: str(tmp_path / k) for k in ("landing", "store", "snapshot", "log", "handled", "serving")}
+    stores = _stores(tmp_path, "serving_late")
     per_run = captures.extract_offers(spark, tables_dir).groupBy("run_id").count().orderBy("run_id").limit(2).collect()
     (early, n_early), (late, n_late) = per_run
     pages = tables.offer_pages(spark, tables_dir).where(F.col("run_id").isin(early, late))
     runs = tables.scrape_runs(spark, tables_dir).where(F.col("run_id").isin(early, late))
+    assert refresh.refresh(pages.where(F.col("run_id") == early), runs, stores).count() == n_early
+    assert refresh.refresh(pages, runs, stores).count() == n_late
+    assert refresh.refresh(pages, runs, stores).count() == 0
 
-    def run(arrived):
-        new = refresh.refresh(
-            arrived, runs, place["landing"], place["store"], place["snapshot"], place["log"],
-            place["handled"], "vitrine", "serving_late", place["serving"],
-        )
-        return new.count()
 
-    assert run(pages.where(F.col("run_id") == early)) == n_early
-    assert run(pages) == n_late
-    assert run(pages) == 0
+def test_two_refreshes_equal_one(spark, tables_dir):
+    twice = refresh.refresh_new_runs(spark, tables_dir)
+    stores = refresh.filled_stores(spark, tables_dir)
+    refresh.refresh(tables.offer_pages(spark, tables_dir), tables.scrape_runs(spark, tables_dir), stores)
+    assert spark_rows(twice) == spark_rows(stores.history(spark))

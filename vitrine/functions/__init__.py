@@ -6,7 +6,7 @@ from vitrine.functions.formatting import (
     group_thousands,
     parse_batch_time,
 )
-from vitrine.functions.html import card_field_texts, element_text, strip_non_content
+from vitrine.functions.html import card_field_texts, element_text, plain_markup
 from vitrine.functions.labels import classify_product, flag_above_mean, price_tier
 from vitrine.functions.prices import (
     discount_bp,
@@ -34,5 +34,5 @@ __all__ = [
     "pct_to_bp",
     "price_tier",
     "saving",
-    "strip_non_content",
+    "plain_markup",
 ]

@@ -3,8 +3,10 @@
 A listing card is an element holding ``<p>`` elements whose
 ``data-component`` attribute names the field. Extraction works on the stored
 markup with Spark's regular-expression functions, so it runs on the JVM next
-to the data. Markup inside scripts, styles and comments is removed first, in
-one left-to-right pass, as an HTML tokenizer would skip it.
+to the data. One left-to-right pass first reduces the markup, reading it as an
+HTML tokenizer would: scripts, styles and comments go, and every tag keeps only
+its name and ``data-component``, so that look-alike elements inside any of them
+don't count.
 """
 
 from __future__ import annotations
@@ -29,6 +31,12 @@ _NON_CONTENT = (
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+)"""
 _ATTRIBUTE = rf"[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
 _TAG = rf"</?+[a-zA-Z][^\s/>]*+(?:{_ATTRIBUTE})*+[\s/]*+>"
+# A tag's name, its first data-component attribute and its end, around all else.
+_COMPONENT = r"(?:[\s/]*+data-component(?=[\s/>=]))"
+_TAG_PARTS = (
+    rf"(</?+[a-z][^\s/>]*+)(?:(?!{_COMPONENT}){_ATTRIBUTE})*+"
+    rf"(?:[\s/]*+(data-component\s*+=\s*+{_VALUE}))?+(?:{_ATTRIBUTE})*+[\s/]*+(>)"
+)
 
 # A paragraph without an end tag ends where one of these elements starts or ends.
 _PARAGRAPH_ENDS = (
@@ -43,21 +51,17 @@ _REFERENCE = r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[a-zA-Z][a-zA-Z0-9]*);?"
 
 def field_pattern(component: str) -> str:
     """Regex capturing the inner markup of each ``<p>`` element whose
-    ``data-component`` attribute is exactly ``component``; other attributes
-    may come before or after it and hold any text."""
+    ``data-component`` attribute is exactly ``component``, in markup that
+    ``plain_markup`` has reduced."""
     name = re.escape(component)
-    value = rf"""(?:"{name}"|'{name}'|{name}(?=[\s>]))"""
-    attribute = r"[\s/]*+(?i:data-component)"
-    return (
-        rf"<[pP](?=[\s/>])(?:(?!{attribute}[\s/>=]){_ATTRIBUTE})*+"
-        rf"{attribute}\s*+=\s*+{value}(?:{_ATTRIBUTE})*+[\s/]*+>({_CONTENT})"
-    )
+    value = rf"""(?:"{name}"|'{name}'|{name}(?=>))"""
+    return rf"<[pP] (?i:data-component)\s*+=\s*+{value}>({_CONTENT})"
 
 
-def strip_non_content(html: Column) -> Column:
-    """Remove scripts, styles and comments, which may hold look-alike
-    elements that are not cards."""
-    return F.regexp_replace(html, _NON_CONTENT, "")
+def plain_markup(html: Column) -> Column:
+    """Markup without scripts, styles and comments, and with every tag reduced
+    to its name and its ``data-component`` attribute."""
+    return F.regexp_replace(html, f"{_NON_CONTENT}|{_TAG_PARTS}", "$1 $2$3")
 
 
 def _char_of(code_point: Column) -> Column:
@@ -108,14 +112,14 @@ def element_text(inner: Column) -> Column:
 
 def card_field_texts(content: Column, component: str) -> Column:
     """Array of the texts of every ``component`` field element in document
-    order; ``content`` is markup already stripped of non-content blocks."""
+    order; ``content`` is markup reduced by ``plain_markup``."""
     items = F.regexp_extract_all(content, F.lit(field_pattern(component)), 1)
     return F.transform(items, element_text)
 
 
 def card_fields(content: Column) -> dict[str, Column]:
     """The four field lists of a capture, keyed products, brands, prices and
-    originals; ``content`` is markup already stripped of non-content blocks."""
+    originals; ``content`` is markup reduced by ``plain_markup``."""
     return {
         name: card_field_texts(content, component)
         for name, component in rules.CARD_FIELD_COMPONENTS.items()

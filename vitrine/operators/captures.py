@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine import rules
-from vitrine.functions.html import card_fields, field_pattern, strip_non_content
-from vitrine.operators.joins import freeze, join_per_key
+from vitrine.functions.html import card_fields, field_pattern, plain_markup
+from vitrine.operators.joins import join_per_key
 from vitrine.operators.parallelism import spread
+from vitrine.session import stored_once
 
 CAPTURE_KEYS = ["run_id", "page_no", "capture_seq"]
 PAGE_KEYS = ["run_id", "page_no"]
@@ -25,8 +26,8 @@ FIELD_LISTS = list(rules.CARD_FIELD_COMPONENTS)  # products, brands, prices, ori
 
 def card_field_lists(pages: DataFrame) -> DataFrame:
     """Per capture: the four ordered field lists (markup is dropped)."""
-    # its own step, so that the markup is stripped once for all four lists
-    stripped = pages.select(*CAPTURE_KEYS, strip_non_content(F.col("html")).alias("content"))
+    # its own step, so that the markup is reduced once for all four lists
+    stripped = pages.select(*CAPTURE_KEYS, plain_markup(F.col("html")).alias("content"))
     fields = card_fields(F.col("content"))
     return stripped.select(*CAPTURE_KEYS, *[fields[name].alias(name) for name in FIELD_LISTS])
 
@@ -35,7 +36,7 @@ def cards_per_capture(pages: DataFrame) -> DataFrame:
     """Per capture: ``n_cards``, the number of product description elements
     (counted from the matches alone; their text is not cleaned)."""
     pattern = field_pattern(rules.CARD_FIELD_COMPONENTS["products"])
-    matches = F.regexp_extract_all(strip_non_content(F.col("html")), F.lit(pattern), 1)
+    matches = F.regexp_extract_all(plain_markup(F.col("html")), F.lit(pattern), 1)
     return pages.select(*CAPTURE_KEYS, F.size(matches).cast("int").alias("n_cards"))
 
 
@@ -62,7 +63,7 @@ def stable_capture_keys(counts: DataFrame) -> DataFrame:
     a window over that page's captures instead.
     """
     # Four integers per capture, reused by every step below: kept once.
-    narrow = freeze(counts.select(*CAPTURE_KEYS, "n_cards"))
+    narrow = stored_once(counts.select(*CAPTURE_KEYS, "n_cards"))
     first = F.min("capture_seq")
     pages = narrow.groupBy(*PAGE_KEYS).agg(
         first.alias("_first"),
@@ -105,12 +106,12 @@ def page_field_lists(pages: DataFrame) -> DataFrame:
 
 
 def kept_field_lists(pages: DataFrame) -> DataFrame:
-    """Field lists of the kept captures only. The cut runs on card counts
-    (a cheap count of description elements), then a semi-join on the unique
-    capture key keeps the lists of kept captures."""
-    spread_pages = spread(pages)
-    kept = stable_capture_keys(cards_per_capture(spread_pages))
-    return card_field_lists(spread_pages).join(kept, CAPTURE_KEYS, "left_semi")
+    """Field lists of the kept captures only. Every capture is parsed once:
+    its lists are stored, the cut runs on their lengths, and a size-checked
+    semi-join on the unique capture key picks the lists of kept captures."""
+    lists = stored_once(page_field_lists(pages))
+    counts = lists.select(*CAPTURE_KEYS, F.size("products").cast("int").alias("n_cards"))
+    return join_per_key(lists, stable_capture_keys(counts), CAPTURE_KEYS, "left_semi")
 
 
 def with_lengths(lists: DataFrame) -> DataFrame:
@@ -125,13 +126,14 @@ def with_lengths(lists: DataFrame) -> DataFrame:
     return lists.withColumns(sizes).withColumn("aligned", aligned)
 
 
-def align_card_fields(lists: DataFrame) -> DataFrame:
+def align_card_fields(lists: DataFrame, *keep: str) -> DataFrame:
     """One row per product item of each capture; item ``i`` of the other
     lists, or its placeholder when that list is shorter. Surplus items of
-    longer lists are dropped, so a missing element shifts later values."""
+    longer lists are dropped, so a missing element shifts later values.
+    Columns named in ``keep`` are copied to every row."""
     sized = with_lengths(lists)
     exploded = sized.select(
-        *CAPTURE_KEYS, "brands", "prices", "originals", "aligned",
+        *CAPTURE_KEYS, "brands", "prices", "originals", "aligned", *keep,
         F.posexplode("products").alias("_i", "product"),
     )
     return exploded.select(
@@ -146,6 +148,7 @@ def align_card_fields(lists: DataFrame) -> DataFrame:
             "original_price_text"
         ),
         "aligned",
+        *keep,
     )
 
 
@@ -154,6 +157,30 @@ def extract_offers(pages: DataFrame) -> DataFrame:
     return align_card_fields(kept_field_lists(pages))
 
 
+def numbered_offers(pages: DataFrame) -> DataFrame:
+    """The rows of ``extract_offers`` with ``pos``, which numbers a run's rows
+    from 1 by page, capture and card.
+
+    A row's number is its card's plus the cards of the run's earlier pages and
+    of the page's earlier captures: running sums over one row per page of a run
+    and one per capture of a page. Offers themselves are never sorted."""
+    lists = kept_field_lists(pages)
+    cards = lists.select(*CAPTURE_KEYS, F.size("products").cast("long").alias("_n"))
+
+    def earlier(keys: str | list[str], order: str):
+        rows = Window.partitionBy(keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("_n").over(rows), F.lit(0))
+
+    per_page = cards.groupBy(*PAGE_KEYS).agg(F.sum("_n").alias("_n")).select(
+        *PAGE_KEYS, earlier("run_id", "page_no").alias("_pages")
+    )
+    offsets = cards.withColumn("_captures", earlier(PAGE_KEYS, "capture_seq")).join(per_page, PAGE_KEYS).select(
+        *CAPTURE_KEYS, (F.col("_captures") + F.col("_pages")).alias("_before")
+    )
+    rows = align_card_fields(lists.join(offsets, CAPTURE_KEYS), "_before")
+    return rows.withColumn("pos", F.col("_before") + F.col("card_no")).drop("_before")
+
+
 def misaligned_captures(pages: DataFrame) -> DataFrame:
     """Kept captures whose four field lists differ in length."""
     sized = with_lengths(kept_field_lists(pages))
@@ -178,11 +205,9 @@ def run_extraction_summary(pages: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run: pages and captures stored, captures kept, rows yielded and
     misaligned kept captures; zeros for runs without pages."""
     lists = with_lengths(page_field_lists(pages))
-    # A few integers per capture, used by the cut and the sums: kept once so
+    # A few integers per capture, used by the cut and the sums: stored once so
     # that the markup is parsed once.
-    counts = freeze(
-        lists.select(*CAPTURE_KEYS, F.col("n_products").alias("n_cards"), "aligned")
-    )
+    counts = stored_once(lists.select(*CAPTURE_KEYS, F.col("n_products").alias("n_cards"), "aligned"))
     kept = captures_until_stable(counts)
     stored = pages.groupBy("run_id").agg(
         F.countDistinct("page_no").alias("n_pages"), F.count(F.lit(1)).alias("n_captures")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vitrine import rules
 from vitrine.functions import saving
 from vitrine.operators.ranking import rank_rows
-from vitrine.session import checkpoint_root
+from vitrine.session import stored_once
 
 # Order of "arrival": earlier processing first, then batch and card position.
 ARRIVAL_ORDER = ("batch_ts", "batch_id", "pos")
@@ -103,8 +103,7 @@ def facet_values(history: DataFrame) -> DataFrame:
         ).alias("fv"),
     ).select("fv.facet", "fv.value", "first_seen")
     firsts = stacked.groupBy("facet", "value").agg(F.min("first_seen").alias("first_seen"))
-    checkpoint_root(history.sparkSession)
-    firsts = firsts.checkpoint()  # so that history is read once
+    firsts = stored_once(firsts)  # so that history is read once
     order = [F.col("first_seen").asc(), F.col("value").asc_nulls_first()]
     # One small job sizes all facets (three rows reach the driver).
     per_facet = firsts.groupBy("facet").agg(F.count(F.lit(1)).alias("n"))

@@ -2,8 +2,8 @@
 
 A per-key table (one row per brand, per class, per delivery...) is usually
 small, but its size grows with the number of keys, so it is measured before
-it is broadcast. It is first persisted, which makes the count cheap and keeps
-the key table from being computed twice. Beyond the limit the join is an
+it is broadcast. It is first stored, which makes the count cheap, keeps the key
+table from being computed twice and leaves the rest of the plan short. Beyond the limit the join is an
 ordinary shuffle join, and adaptive execution splits any hot key of the
 large side over several tasks.
 """
@@ -12,34 +12,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.session import stored_once
+
 # Per-key tables up to this many rows are broadcast to every executor.
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-_frozen: list[DataFrame] = []
-
-
-def freeze(df: DataFrame) -> DataFrame:
-    """Keep a small derived table in executor memory (spilling to disk), so
-    that measuring it and joining it compute it once. A lost executor's
-    blocks are recomputed from lineage."""
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    _frozen.append(kept)
-    return kept
-
-
-def release_frozen() -> None:
-    """Drop every table kept by ``freeze`` so far. Safe at any time: a plan
-    that still refers to one recomputes it from lineage. Long-running jobs
-    (stream micro-batches) call this after each write."""
-    while _frozen:
-        _frozen.pop().unpersist()
-
-
 def join_per_key(
     rows: DataFrame,
     per_key: DataFrame,
@@ -49,9 +30,9 @@ def join_per_key(
 ) -> DataFrame:
     """Join ``per_key`` (at most one row per key) onto ``rows``.
 
-    The per-key side is frozen and counted; it is broadcast only when it has
+    The per-key side is stored and counted; it is broadcast only when it has
     at most ``limit`` rows.
     """
-    frozen = freeze(per_key)
-    side = F.broadcast(frozen) if frozen.count() <= limit else frozen
+    stored = stored_once(per_key)
+    side = F.broadcast(stored) if stored.count() <= limit else stored
     return rows.join(side, on, how)

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.session import checkpoint_root
+from vitrine.session import stored_once
 
 # Largest table ranked inside a single task.
 SINGLE_TASK_RANK_LIMIT = 1_000_000
@@ -42,12 +42,10 @@ def rank_rows(
 
 
 def _distributed_rank(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    tagged = (
+    tagged = stored_once(
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row_id", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     # monotonically_increasing_id holds the partition index in its upper
     # 31 bits and the row's index inside the partition in its lower 33 bits.

@@ -4,12 +4,11 @@ landing of extracted raw offers as CSV batches."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import captures, deliveries, naming
 from vitrine.operators.joins import join_per_key
-from vitrine.operators.ranking import rank_rows
 from vitrine.session import work_area
 from vitrine.sources import landing, tables
 
@@ -67,40 +66,15 @@ FROM (SELECT *, row_number() OVER (PARTITION BY section, CAST(started_at AS DATE
 def landed_batch_rows(pages: DataFrame, runs: DataFrame, used_ids: DataFrame) -> DataFrame:
     """Raw batch rows of every run that yields offers, named so that no id in
     ``used_ids`` is reused, with ``pos`` numbering a batch's rows 1..n by
-    page, capture and card, and ``batch_ts`` the run's start.
-
-    ``pos`` is the row's position in the order (run, page, capture, card)
-    over all runs, from the size-checked ``rank_rows``, minus the rows of
-    earlier runs; no window holds a run's rows unless the whole table is
-    within the single-task limit.
-    """
-    rows = captures.extract_offers(pages)
-    per_run = rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("_rows"))
-    # One row per run: the rows of all earlier runs.
-    run_offsets = per_run.select(
-        "run_id",
-        F.coalesce(
-            F.sum("_rows").over(
-                Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_before"),
-    )
-    order = [F.col(c).asc() for c in ("run_id", "page_no", "capture_seq", "card_no")]
-    ranked = rank_rows(rows, order, "_position")
-    yielding = runs.join(per_run.select("run_id"), "run_id", "left_semi")
+    page, capture and card, and ``batch_ts`` the run's start."""
+    rows = captures.numbered_offers(pages)
+    yielding = runs.join(rows.select("run_id").distinct(), "run_id", "left_semi")
     names = naming.name_new_batches(yielding, used_ids).join(
         runs.select("run_id", F.col("started_at").alias("batch_ts")), "run_id"
-    ).join(run_offsets, "run_id")
-    named = join_per_key(ranked, names, ["run_id"], "inner")
+    )
+    named = join_per_key(rows, names, ["run_id"], "inner")
     return named.select(
-        "batch_id",
-        "batch_ts",
-        (F.col("_position") - F.col("_before")).cast("long").alias("pos"),
-        "product",
-        "brand",
-        "price_text",
-        "original_price_text",
+        "batch_id", "batch_ts", "pos", "product", "brand", "price_text", "original_price_text"
     )
 
 

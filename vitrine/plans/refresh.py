@@ -1,106 +1,215 @@
 """The scheduled end-to-end refresh: stored listing captures of each
 collection run become landed raw CSV batches, enriched offers, the history
-store, the snapshot, the CSV log and the serving table."""
+store, the snapshot, the CSV log and the serving table.
+
+Before any store is written, the refresh settles in storage which runs it
+takes, their batch names and their rows. Each store is then written so that
+writing the same batches again replaces them, and noted as done. A refresh
+that breaks off anywhere is finished by the next call, under the same names
+and with the same rows. One refresh at a time may work on a set of stores.
+"""
 
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vitrine import schema
 from vitrine.operators import deliveries, enrich, history
+from vitrine.operators.joins import join_per_key
 from vitrine.plans.captures import landed_batch_rows
-from vitrine.session import checkpoint_root, work_area
+from vitrine.session import work_area
 from vitrine.sources import catalog, csv_outputs, history_store, landing, tables
 
+WRITE_ORDER = ("landing", "history", "snapshot", "log", "serving")
+
+
+@dataclass(frozen=True)
+class Stores:
+    """Where a refresh publishes offers, and keeps note of its progress.
+
+    ``earlier`` is a history table that the history store builds on; it is
+    read in place, never copied.
+    """
+
+    folder: str
+    database: str
+    table: str
+    earlier: DataFrame | None = None
+
+    def path(self, name: str) -> str:
+        return os.path.join(self.folder, name)
+
+    def history(self, spark: SparkSession) -> DataFrame:
+        return history_store.read_history(spark, self.path("history"), self.earlier)
+
 
 def refresh(
     pages: DataFrame,
     runs: DataFrame,
-    landing_dir: str,
-    store: str,
-    snapshot_path: str,
-    log_path: str,
-    handled: str,
-    database: str,
-    table: str,
-    table_location: str | None = None,
+    stores: Stores,
     also_used: DataFrame | None = None,
+    after_store: Callable[[str], None] | None = None,
 ) -> DataFrame:
-    """Land the offers of runs not handled before under new batch names,
-    enrich the new batches, replace them in the history store, then point the
-    snapshot at the newest stored batch and append the new batches to the log
-    and the serving table. Returns the enriched new batches, read from the
-    store.
-
-    Names and rows are settled in storage before anything is written, because
-    a name counts as used once its batch is stored. ``handled`` is the folder
-    that records the runs done, so another call with the same folders and no
-    new runs adds nothing. A run counts as done when all its outputs are
-    written; one that fails before is landed again by the next call, and one
-    without any capture in ``pages`` waits for a call that has some.
-    ``also_used`` lists further batch ids that new names must avoid, such as
-    batches landed elsewhere."""
+    """Finish what an earlier call left undone, then land the offers of runs
+    not taken before under new batch names, enrich them, replace them in the
+    history, point the snapshot at the newest stored batch and add the new
+    batches to the log and the serving table. Returns the enriched new batches,
+    read from the history.
+
+    Another call without new runs changes nothing. A run without any capture in
+    ``pages`` waits for a call that has some; one whose captures show no cards
+    is taken and adds nothing. ``also_used`` lists further batch ids that new
+    names must avoid, such as batches landed elsewhere. ``after_store`` is told
+    the name of each store once it is written."""
     spark = pages.sparkSession
-    done = _handled_runs(spark, handled)
-    runs = runs.join(done, "run_id", "left_anti")
-    used = landing.existing_batches(spark, landing_dir).unionByName(
-        history_store.read_history(spark, store).select("batch_id")
+    published = [_publish(spark, stores, plan, after_store) for plan in _unfinished(spark, stores)]
+    plan = _settle(pages, runs, stores, also_used)
+    if plan is not None:
+        published.append(_publish(spark, stores, plan, after_store))
+    new = spark.createDataFrame([], "batch_id string")
+    for batches in published:
+        new = new.unionByName(batches)
+    return join_per_key(stores.history(spark), new.distinct(), ["batch_id"], "left_semi")
+
+
+def _settle(pages: DataFrame, runs: DataFrame, stores: Stores, also_used: DataFrame | None) -> str | None:
+    """Store the new runs and their named rows as a plan; None if there are no new runs.
+
+    The plan exists once its runs are written, after its rows."""
+    spark = pages.sparkSession
+    taken = _noted(spark, stores, "runs", "run_id long, plan string")
+    waiting = runs.join(taken, "run_id", "left_anti")
+    captured = waiting.join(pages.select("run_id").distinct(), "run_id", "left_semi").select("run_id")
+    plan = uuid.uuid4().hex
+    fresh = stores.path(f"progress/new/{plan}")
+    captured.write.parquet(fresh)
+    new_runs = spark.read.schema("run_id long").parquet(fresh)
+    if new_runs.isEmpty():
+        return None
+    used = landing.existing_batches(spark, stores.path("landing")).unionByName(
+        stores.history(spark).select("batch_id")
     )
     if also_used is not None:
         used = used.unionByName(also_used.select("batch_id"))
-    checkpoint_root(spark)
-    captured = pages.select("run_id").distinct()
-    new_runs = runs.select("run_id").join(captured, "run_id", "left_semi").checkpoint()
-    rows = landed_batch_rows(pages.join(new_runs, "run_id", "left_semi"), runs, used).checkpoint()
-    written = rows.select("batch_id").distinct()
-    if not rows.isEmpty():
-        landing.write_raw_batches(rows, landing_dir)
-        landed = landing.read_raw_batches_with_time(spark, landing_dir).join(
-            written, "batch_id", "left_semi"
-        )
-        latest = deliveries.latest_per_batch(landed, "landed_at")
-        history_store.replace_batches(enrich.enrich_offers(latest), store)
-    stored = history_store.read_history(spark, store)
-    new = stored.join(written, "batch_id", "left_semi")
-    if not rows.isEmpty():
+    new_pages = join_per_key(pages, new_runs, ["run_id"], "left_semi")
+    landed_batch_rows(new_pages, runs, used).write.parquet(stores.path(f"progress/rows/{plan}"))
+    _note(new_runs.withColumn("plan", F.lit(plan)), stores, "runs")
+    return plan
+
+
+def _publish(
+    spark: SparkSession, stores: Stores, plan: str, after_store: Callable[[str], None] | None
+) -> DataFrame:
+    """Write a plan's batches to every store that lacks them; returns their ids."""
+    rows = spark.read.schema(schema.RAW_BATCH).parquet(stores.path(f"progress/rows/{plan}"))
+    batches = rows.select("batch_id").distinct()
+    written = _noted(spark, stores, "written", "plan string, store string").where(F.col("plan") == plan)
+    done = {row["store"] for row in written.collect()}
+    empty = rows.isEmpty()
+    for store in WRITE_ORDER:
+        if store in done:
+            continue
+        if not empty:
+            _write(spark, stores, store, plan, rows, batches)
+            if after_store is not None:
+                after_store(store)
+        _note(spark.createDataFrame([(plan, store)], "plan string, store string"), stores, "written")
+    return batches
+
+
+def _write(
+    spark: SparkSession, stores: Stores, store: str, plan: str, rows: DataFrame, batches: DataFrame
+) -> None:
+    """Write a plan's batches to one store, replacing what an interrupted call left of them."""
+    path = stores.path(store)
+    if store == "landing":
+        landing.finish_raw_batches(rows, path)
+        return
+    if store == "history":
+        history_store.replace_batches(enrich.enrich_offers(rows, ("batch_id", "batch_ts")), path)
+        return
+    stored = stores.history(spark)
+    if store == "snapshot":
         batch_id, batch_ts = deliveries.newest_key(stored, "batch_ts")
-        newest = deliveries.rows_of(stored, batch_id, "batch_ts", batch_ts)
-        csv_outputs.write_snapshot(newest, snapshot_path)
-        csv_outputs.append_csv_log(new, log_path)
-        catalog.publish_table(history.serving_projection(new), database, table, table_location)
-    new_runs.write.mode("append").parquet(handled)
-    return new
+        csv_outputs.write_snapshot(deliveries.rows_of(stored, batch_id, "batch_ts", batch_ts), path)
+        return
+    new = join_per_key(stored, batches, ["batch_id"], "left_semi")
+    if store == "log":
+        csv_outputs.append_csv_log(new, path, once=True)
+    else:
+        catalog.publish_part(history.serving_projection(new), stores.database, stores.table, plan, path)
+
 
+def _note(rows: DataFrame, stores: Stores, name: str) -> None:
+    rows.coalesce(1).write.mode("append").parquet(stores.path(f"progress/{name}"))
 
-def _handled_runs(spark: SparkSession, handled: str) -> DataFrame:
-    """Runs recorded as done; none before the first call."""
+
+def _noted(spark: SparkSession, stores: Stores, name: str, columns: str) -> DataFrame:
+    """Notes of earlier calls; none before the first."""
     try:
-        return spark.read.schema("run_id long").parquet(handled)
+        return spark.read.schema(columns).parquet(stores.path(f"progress/{name}"))
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err):
-            return spark.createDataFrame([], "run_id long")
+            return spark.createDataFrame([], columns)
         raise
 
 
+def _unfinished(spark: SparkSession, stores: Stores) -> list[str]:
+    """Plans that some store lacks. Each refresh finishes them first, so there is one at most."""
+    plans = _noted(spark, stores, "runs", "run_id long, plan string").select("plan").distinct()
+    written = _noted(spark, stores, "written", "plan string, store string").groupBy("plan").agg(
+        F.count_distinct("store").alias("n")
+    )
+    finished = written.where(F.col("n") == len(WRITE_ORDER))
+    return sorted(row["plan"] for row in plans.join(finished, "plan", "left_anti").collect())
+
+
+def new_stores(spark: SparkSession, earlier: DataFrame | None = None) -> Stores:
+    """Stores in a new folder and a new serving table, building on an earlier history table."""
+    folder = work_area(spark, "refresh")
+    return Stores(folder, "vitrine", "serving_refresh_" + folder.split("-")[-1][:12], earlier)
+
+
+def filled_stores(spark: SparkSession, tables_dir: str) -> Stores:
+    """New stores that hold what was landed and stored before: the landing the
+    landed offers; history, log and serving table the stored history."""
+    stored = tables.offer_history(spark, tables_dir)
+    stores = new_stores(spark, stored)
+    landing.write_raw_batches(tables.landed_offers(spark, tables_dir), stores.path("landing"))
+    csv_outputs.append_csv_log(stored, stores.path("log"))
+    catalog.publish_part(
+        history.serving_projection(stored), stores.database, stores.table, "earlier", stores.path("serving")
+    )
+    return stores
+
+
 def monthly_offer_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the refresh over the stored captures and runs, into a store that
-    starts from the stored history; returns the history afterwards."""
-    area = work_area(spark, "refresh")
-    store = os.path.join(area, "history")
-    history_store.adopt_history(tables.offer_history(spark, tables_dir), store)
+    """Run the refresh over the stored captures and runs, building on the
+    stored history; returns the history afterwards."""
+    stores = new_stores(spark, tables.offer_history(spark, tables_dir))
     refresh(
         tables.offer_pages(spark, tables_dir),
         tables.scrape_runs(spark, tables_dir),
-        os.path.join(area, "landing"),
-        store,
-        os.path.join(area, "snapshot"),
-        os.path.join(area, "log"),
-        os.path.join(area, "handled"),
-        "vitrine",
-        "serving_refresh_" + os.path.basename(area).split("-")[-1][:12],
-        os.path.join(area, "serving"),
+        stores,
         also_used=tables.landed_offers(spark, tables_dir),
     )
-    return history_store.read_history(spark, store)
+    return stores.history(spark)
+
+
+def refresh_new_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catch up in two refreshes over the same stores: first all runs before
+    the latest month, then that month's. The second takes only runs that the
+    first didn't. Returns the history afterwards."""
+    stores = filled_stores(spark, tables_dir)
+    pages, runs = tables.offer_pages(spark, tables_dir), tables.scrape_runs(spark, tables_dir)
+    month = runs.agg(F.date_trunc("month", F.max("started_at")).cast("timestamp_ntz")).first()[0]
+    refresh(pages, runs.where(F.col("started_at") < F.lit(month)), stores)
+    refresh(pages, runs, stores)
+    return stores.history(spark)

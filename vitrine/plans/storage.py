@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine import schema
@@ -80,41 +80,37 @@ def publish_serving_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def replay_history_appends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild a store from empty by appending every processing, a batch
-    processed again replacing its earlier rows. Only each batch's latest
-    processing survives such a replay, so the store is written once with
-    those rows, partition by partition."""
-    store = work_area(spark, "history")
-    latest = history.latest_processing(tables.offer_history(spark, tables_dir))
-    history_store.replace_batches(latest, store)
-    return history_store.read_history(spark, store)
+    processed again replacing its earlier rows.
 
-
-def _adopted_store(spark: SparkSession, tables_dir: str, replacing: DataFrame | None = None) -> str:
-    """A new store holding the stored history, except the batches listed in
-    ``replacing``, which the caller writes next."""
+    The order matters only within a batch, so round ``k`` appends the ``k``-th
+    processing of every batch at once; there are as many rounds as the batch
+    processed most often has processings."""
     store = work_area(spark, "history")
-    history_store.adopt_history(tables.offer_history(spark, tables_dir), store, replacing)
-    return store
+    stored = tables.offer_history(spark, tables_dir)
+    turn = F.row_number().over(Window.partitionBy("batch_id").orderBy("batch_ts"))
+    turns = stored.select("batch_id", "batch_ts").distinct().withColumn("turn", turn)
+    ordered = join_per_key(stored, turns, ["batch_id", "batch_ts"], "inner")
+    for k in range(1, (turns.agg(F.max("turn")).first()[0] or 0) + 1):
+        history_store.replace_batches(ordered.where(F.col("turn") == k), store)
+    return history_store.read_history(spark, store)
 
 
 def dedupe_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Repair the store so each batch holds only its latest processing,
+    """Repair the history so each batch holds only its latest processing,
     without copies; only batches that change are rewritten."""
-    stored = tables.offer_history(spark, tables_dir)
+    stored, store = tables.offer_history(spark, tables_dir), work_area(spark, "history")
     changed = history.batches_needing_repair(stored)
-    store = _adopted_store(spark, tables_dir, changed)
     repaired = history.dedupe(join_per_key(stored, changed, ["batch_id"], "left_semi"))
     history_store.replace_batches(repaired, store)
-    return history_store.read_history(spark, store)
+    return history_store.read_history(spark, store, stored)
 
 
 def rebuild_history_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge all landed batches into the store: each landed batch's latest
+    """Merge all landed batches into the history: each landed batch's latest
     delivery, enriched, replaces that batch; other batches stay."""
-    landed = tables.landed_offers(spark, tables_dir)
-    store = _adopted_store(spark, tables_dir, landed)
+    landed, store = tables.landed_offers(spark, tables_dir), work_area(spark, "history")
     history_store.replace_batches(enrich.enrich_latest_deliveries(landed), store)
-    return history_store.read_history(spark, store)
+    return history_store.read_history(spark, store, tables.offer_history(spark, tables_dir))
 
 
 def largest_landed_batch(landed: DataFrame) -> str:
@@ -133,9 +129,9 @@ def reprocess_landed_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     landed = tables.landed_offers(spark, tables_dir)
     batch_id = largest_landed_batch(landed)
     rows = landed.where(F.col("batch_id") == F.lit(batch_id))
-    store = _adopted_store(spark, tables_dir, rows)
+    store = work_area(spark, "history")
     history_store.replace_batches(enrich.enrich_latest_deliveries(rows), store)
-    return history_store.read_history(spark, store)
+    return history_store.read_history(spark, store, tables.offer_history(spark, tables_dir))
 
 
 def publish_newest_delivery(
@@ -166,7 +162,7 @@ def publish_newest_delivery(
 def publish_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the newest landed delivery to all four sinks and return the
     history after publishing."""
-    store = _adopted_store(spark, tables_dir)
+    store = work_area(spark, "history")
     publish_newest_delivery(
         tables.landed_offers(spark, tables_dir),
         store,
@@ -176,7 +172,7 @@ def publish_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
         _serving_table_name(),
         work_area(spark, "serving-table"),
     )
-    return history_store.read_history(spark, store)
+    return history_store.read_history(spark, store, tables.offer_history(spark, tables_dir))
 
 
 LATEST_RUN_COLUMNS = [

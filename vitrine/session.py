@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for. Adaptive execution re-plans joins at
 # run time: it turns a join into a broadcast join only when the measured size
@@ -19,6 +19,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -52,6 +53,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def stored_once(df: DataFrame) -> DataFrame:
+    """Compute a table now and read it from the shared checkpoint folder from
+    then on: later steps don't repeat its work, and a lost executor loses
+    nothing. Spark deletes the files when the table is no longer in use, if
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on."""
+    context, root = df.sparkSession.sparkContext, checkpoint_root(df.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return df.checkpoint()
+
+
 def work_area(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder for one
     job run; the job creates it by writing into it."""

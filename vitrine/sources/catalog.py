@@ -30,7 +30,9 @@ def create_serving_table(
     )
     full = f"{_quote(database)}.{_quote(table)}"
     where = f" LOCATION {_text(location)}" if location else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({columns}) USING parquet{where}")
+    # files in folders below the table's own count too, see publish_part
+    options = "OPTIONS (recursiveFileLookup 'true')"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({columns}) USING parquet {options}{where}")
     return full
 
 
@@ -40,3 +42,17 @@ def publish_table(serving: DataFrame, database: str, table: str, location: str |
     full = create_serving_table(serving.sparkSession, database, table, location)
     serving.select(*schema.SERVING_COLUMNS).write.insertInto(full)
     return full
+
+
+def publish_part(
+    serving: DataFrame, database: str, table: str, part: str, location: str | None = None
+) -> str:
+    """Load serving rows into the catalog table as a named part, which lies in
+    a folder of its own: loading the same part again replaces its rows instead
+    of doubling them."""
+    spark = serving.sparkSession
+    full = create_serving_table(spark, database, table, location)
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {full}").where("col_name = 'Location'").first()
+    serving.select(*schema.SERVING_COLUMNS).write.mode("overwrite").parquet(f"{described['data_type']}/{part}")
+    spark.catalog.refreshTable(full)
+    return full

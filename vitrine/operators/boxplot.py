@@ -20,6 +20,9 @@ division.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,14 +42,23 @@ def _position4(n: Column, k: int, method: str) -> Column:
     raise ValueError(f"unknown quantile method: {method}")
 
 
-def value_counts(df: DataFrame, by: str, value: Column) -> DataFrame:
+def _keys(by: str | Sequence[str]) -> list[str]:
+    return [by] if isinstance(by, str) else list(by)
+
+
+def value_counts(
+    df: DataFrame, by: str | Sequence[str], value: Column, copies: Column | None = None
+) -> DataFrame:
     """Per group and distinct value: its count, running count and the
-    group's size. NULL keys and values are skipped."""
+    group's size. NULL keys and values are skipped. A row counts ``copies``
+    times, by default once."""
+    by = _keys(by)
+    known = [F.col(k).isNotNull() for k in by]
     counted = (
-        df.select(F.col(by).alias(by), value.cast(_WIDE).alias("v"))
-        .where(F.col(by).isNotNull() & F.col("v").isNotNull())
-        .groupBy(by, "v")
-        .agg(F.count(F.lit(1)).alias("c"))
+        df.select(*by, value.cast(_WIDE).alias("v"), (F.lit(1) if copies is None else copies).alias("c"))
+        .where(reduce(Column.__and__, known, F.col("v").isNotNull()))
+        .groupBy(*by, "v")
+        .agg(F.sum("c").alias("c"))
     )
     running = Window.partitionBy(by).orderBy("v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -59,7 +71,7 @@ def value_counts(df: DataFrame, by: str, value: Column) -> DataFrame:
     )
 
 
-def quartiles4(counts: DataFrame, by: str, method: str) -> DataFrame:
+def quartiles4(counts: DataFrame, by: str | Sequence[str], method: str) -> DataFrame:
     """Per group: ``n`` and each quartile times four, as exact integers."""
     aggs = [F.first("n").alias("n")]
     for name, k in _QUARTILES:
@@ -69,8 +81,8 @@ def quartiles4(counts: DataFrame, by: str, method: str) -> DataFrame:
         aggs.append(F.min(F.when(F.col("cum") > lo, F.col("v"))).alias(f"_{name}_lo"))
         aggs.append(F.min(F.when(F.col("cum") > lo + 1, F.col("v"))).alias(f"_{name}_hi"))
         aggs.append(F.first(frac).alias(f"_{name}_frac"))
-    grouped = counts.groupBy(by).agg(*aggs)
-    out = [by, "n"]
+    grouped = counts.groupBy(*_keys(by)).agg(*aggs)
+    out = [*_keys(by), "n"]
     for name, _ in _QUARTILES:
         lo, hi, frac = (F.col(f"_{name}_{x}") for x in ("lo", "hi", "frac"))
         interp = F.when(frac == 0, lo * 4).otherwise(lo * 4 + frac * (hi - lo))
@@ -91,21 +103,27 @@ def _fences8(q: DataFrame) -> DataFrame:
 
 
 def box_stats(
-    df: DataFrame, by: str, value: Column, method: str = "linear", scale: int = 1
+    df: DataFrame,
+    by: str | Sequence[str],
+    value: Column,
+    method: str = "linear",
+    scale: int = 1,
+    copies: Column | None = None,
 ) -> DataFrame:
     """Per group: ``n``, ``q1``, ``median``, ``q3``, ``whisker_lo``,
     ``whisker_hi`` and ``n_outliers`` of an integral ``value``; statistics
     are divided by ``scale`` (100 turns basis points into percents).
 
     Whiskers are the most extreme values within the fences, never inside the
-    box; outliers lie strictly beyond a fence.
+    box; outliers lie strictly beyond a fence. A row counts ``copies`` times.
     """
-    counts = value_counts(df, by, value)
+    by = _keys(by)
+    counts = value_counts(df, by, value, copies)
     fences = _fences8(quartiles4(counts, by, method))
     # Both sides are per-group value tables, far smaller than the rows.
     joined = counts.join(fences.drop("n"), by)
     inside = (F.col("v") * 8 >= F.col("lower8")) & (F.col("v") * 8 <= F.col("upper8"))
-    stats = joined.groupBy(by).agg(
+    stats = joined.groupBy(*by).agg(
         F.first("n").alias("n"),
         F.first("q14").alias("q14"),
         F.first("median4").alias("median4"),
@@ -119,7 +137,7 @@ def box_stats(
 
     q1, q3 = scaled("q14", True), scaled("q34", True)
     return stats.select(
-        by,
+        *by,
         F.col("n").cast("long").alias("n"),
         q1.alias("q1"),
         scaled("median4", True).alias("median"),

@@ -67,6 +67,24 @@ _CLASS, _TIER, _BRAND = "product_class", "price_tier", "brand"
 SELECTION_BROADCAST_LIMIT = 100_000
 
 
+def wanted_values(selections: DataFrame) -> DataFrame:
+    """One row per selection and class that it lists: the values it wants, NULL
+    where any will do, and which those are."""
+    return selections.select(
+        "selection_id",
+        F.explode_outer(F.when(F.size("classes") > 0, F.array_distinct("classes"))).alias(
+            "want_class"
+        ),
+        F.when(F.col("tier") != rules.ALL_TIERS, F.col("tier")).alias("want_tier"),
+        F.when(F.col("brand") != rules.ALL_BRANDS, F.col("brand")).alias("want_brand"),
+        (F.coalesce(F.size("classes"), F.lit(0)) <= 0).alias("want_any_class"),
+        (F.col("tier") == rules.ALL_TIERS).alias("want_any_tier"),
+        (F.col("brand") == rules.ALL_BRANDS).alias("want_any_brand"),
+        F.col("pct_lo").alias("pct_lo"),
+        F.col("pct_hi").alias("pct_hi"),
+    )
+
+
 def kpis_per_selection(history: DataFrame, selections: DataFrame) -> DataFrame:
     """Headline figures for many saved selections in one pass over history.
 
@@ -104,19 +122,7 @@ def kpis_per_selection(history: DataFrame, selections: DataFrame) -> DataFrame:
         (F.grouping(_TIER) == 1).alias("any_tier"),
         (F.grouping(_BRAND) == 1).alias("any_brand"),
     )
-    wanted = selections.select(
-        "selection_id",
-        F.explode_outer(F.when(F.size("classes") > 0, F.array_distinct("classes"))).alias(
-            "want_class"
-        ),
-        F.when(F.col("tier") != rules.ALL_TIERS, F.col("tier")).alias("want_tier"),
-        F.when(F.col("brand") != rules.ALL_BRANDS, F.col("brand")).alias("want_brand"),
-        (F.coalesce(F.size("classes"), F.lit(0)) <= 0).alias("want_any_class"),
-        (F.col("tier") == rules.ALL_TIERS).alias("want_any_tier"),
-        (F.col("brand") == rules.ALL_BRANDS).alias("want_any_brand"),
-        F.col("pct_lo").cast("long").alias("pct_lo"),
-        F.col("pct_hi").cast("long").alias("pct_hi"),
-    )
+    wanted = wanted_values(selections)
     small = wanted.count() <= SELECTION_BROADCAST_LIMIT
     side = F.broadcast(wanted) if small else wanted
     cond = [

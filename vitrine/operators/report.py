@@ -8,34 +8,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine import rules
-from vitrine.functions import pct_to_bp
-from vitrine.operators import boxplot, dashboard, filters, kpis
+from vitrine.operators import dashboard, selections
 from vitrine.rules import Selection
+from vitrine.session import stored_once
 
 
 def offer_report(
     history: DataFrame, selection: Selection = rules.DEFAULT_SELECTION
 ) -> dict[str, DataFrame]:
     """Facets over all history, then the figures of the selection. Brand
-    charts appear only when no single brand is selected."""
-    selected = filters.filter_offers(history, selection)
-    top = dashboard.top_savings(selected)
-    parts = {
-        "facets": dashboard.facet_values(history),
-        "kpis": kpis.headline_kpis(selected),
-        "tier_share": dashboard.tier_share(selected),
-        "top_savings": top,
-        "top_savings_by_product": dashboard.top_savings_by_product(top),
-        "discount_box": boxplot.box_stats(
-            selected, "product_class", pct_to_bp(F.col("discount_pct")), "linear", 100
-        ),
-        "price_box": boxplot.box_stats(selected, "brand", F.col("price"), "midpoint", 1),
-    }
-    if selection.brand in (None, rules.ALL_BRANDS):
-        figures = dashboard.brand_figures(selected)
-        parts["brands_by_count"] = dashboard.brands_by_count(figures)
-        parts["brands_by_total"] = dashboard.brands_by_total(figures)
-    return parts
+    charts appear only when no single brand is selected.
+
+    History is read twice: once for counts of equal offers, which give all but
+    the largest savings, and once for those."""
+    counts = stored_once(selections.count_offers(history))
+    chosen = history.sparkSession.createDataFrame(
+        [(1, list(selection.classes), selection.tier or rules.ALL_TIERS, selection.brand or rules.ALL_BRANDS,
+          float(selection.pct_lo), float(selection.pct_hi))],
+        "selection_id long, classes array<string>, tier string, brand string, pct_lo double, pct_hi double",
+    )
+    figures = selections.selection_figures(history, counts, chosen)
+    parts = {name: part.drop("selection_id") for name, part in figures.items()}
+    if chosen.first()["brand"] != rules.ALL_BRANDS:
+        del parts["brands_by_count"], parts["brands_by_total"], parts["price_box"]
+    return {"facets": dashboard.facet_values(counts), **parts}
 
 
 _BOX_METRICS = ["n", "q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers"]
@@ -66,9 +62,9 @@ def stack_report(parts: dict[str, DataFrame]) -> DataFrame:
             F.col("best_rank"), ["n", "mean_saving"],
         ),
         _long(parts["discount_box"], "discount_box", F.col("product_class"), None, _BOX_METRICS),
-        _long(parts["price_box"], "price_box", F.col("brand"), None, _BOX_METRICS),
     ]
     if "brands_by_count" in parts:
+        pieces.append(_long(parts["price_box"], "price_box", F.col("brand"), None, _BOX_METRICS))
         for name, metric in (("brands_by_count", "n"), ("brands_by_total", "total")):
             pieces.append(_long(parts[name], name, F.col("brand"), F.col("rank"), [metric]))
     out = pieces[0]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vitrine import rules
 from vitrine.functions import pct_to_bp
-from vitrine.operators import boxplot, dashboard, filters, kpis, report
+from vitrine.operators import boxplot, dashboard, filters, kpis, report, selections
 from vitrine.sources import tables
 
 DEFAULT = rules.DEFAULT_SELECTION
@@ -313,3 +313,10 @@ PRICE_OUTLIER_ROWS_SQL = _outlier_sql(
 def offer_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole dashboard report for the default selection, stacked."""
     return report.stack_report(report.offer_report(tables.offer_history(spark, tables_dir)))
+
+
+def offer_report_for_selections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report of every saved selection at once."""
+    return selections.report_for_selections(
+        tables.offer_history(spark, tables_dir), tables.saved_selections(spark, tables_dir)
+    )

@@ -24,6 +24,7 @@ from vitrine.llm.terms import hash_words, join_hashes, mix, shingle_sets, words
 
 SLOT_BITS = 20
 BLOCK_SHINGLES = 1_500_000
+BROADCAST_NUMBERS = 4_000_000
 
 
 def link_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -47,10 +48,10 @@ def link_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     models = (
         sets.where("n_shingles > 0")
         .groupBy("set_hash")
-        .agg(F.min(F.struct("doc_id", "text_hash", "n_shingles", "bits", "rare")).alias("m"))
+        .agg(F.min(F.struct("doc_id", "text_hash", "n_shingles", "bits")).alias("m"))
         .select("set_hash", "m.*")
     )
-    groups = keep(_search_groups(models, percent))
+    groups = keep(_search_groups(sets, models, percent))
     roots = connected_components(_search(groups, texts, n, percent)).withColumnsRenamed({"node": "set_hash"})
     placed = (
         sets.drop("bits", "rare")
@@ -127,7 +128,7 @@ def _signature(counts: np.ndarray, n: int, percent: int):
     return F.pandas_udf(sign, "n_shingles int, set_hash long, bits binary, rare array<long>")
 
 
-def _search_groups(models: DataFrame, percent: int) -> DataFrame:
+def _search_groups(sets: DataFrame, models: DataFrame, percent: int) -> DataFrame:
     """For each model with possible partners, the groups to search it in.
 
     The group of a rare shingle goes by its smallest set, which makes one group
@@ -141,7 +142,9 @@ def _search_groups(models: DataFrame, percent: int) -> DataFrame:
     before = F.lag("n_shingles").over(by_size)
     begins = F.when(before.isNull() | (100 * before < percent * F.col("n_shingles")), F.col("set_hash"))
     members = (
-        models.select("set_hash", "n_shingles", F.explode("rare").alias("gram"))
+        sets.select("set_hash", "n_shingles", F.explode("rare").alias("gram"))
+        .repartition("gram")
+        .distinct()
         .withColumn("begins", begins)
         .withColumn("leader", F.last("begins", ignorenulls=True).over(by_size))
         .where("leader != set_hash")
@@ -197,7 +200,9 @@ def _search_groups(models: DataFrame, percent: int) -> DataFrame:
 def _search(groups: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """Pairs of set hashes that tie together what links within each group."""
     same_row = texts["doc_id"].eqNullSafe(groups["doc_id"]) & (texts["text_hash"] == groups["text_hash"])
-    members = texts.join(groups, same_row).select("text", "set_hash", F.explode("groups").alias("group"))
+    # texts stay where they are while the table of those to search is small
+    small = (groups.agg(F.sum(F.size("groups") + 4)).first()[0] or 0) <= BROADCAST_NUMBERS
+    members = texts.join(F.broadcast(groups) if small else groups, same_row).select("text", "set_hash", F.explode("groups").alias("group"))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows, edges in _whole_groups(batches):

@@ -9,7 +9,9 @@ so each finding is reported as a span of the original text.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+import sys
+import unicodedata
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -26,24 +28,45 @@ _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-# written characters that look like the ASCII ones below them
-_LOOKALIKES = str.maketrans(
-    "＠．，－＋０１２３４５６７８９٠١٢٣٤٥٦٧٨٩аеорсухіјѕԁһոＡＢＣＤＥＦＧＨＩＪＫＬＭＮＯＰＱＲＳＴＵＶＷＸＹＺａｂｃｄｅｆｇｈｉｊｋｌｍｎｏｐｑｒｓｔｕｖｗｘｙｚ‐‑‒–—−",
-    "@.,-+01234567890123456789aeopcyxijsdhnABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz------",
+# Greek and Cyrillic letters that look like the ASCII ones below them, and dashes
+_ALIKE = str.maketrans(
+    "аеорсухіјѕԁһոАВЕКМНОРСТУХІЈЅοινρΑΒΕΖΗΙΚΜΝΟΡΤΥΧ‐‑‒–—−",
+    "aeopcyxijsdhnABEKMHOPCTYXIJSoivpABEZHIKMNOPTYX------",
 )
+
+
+def _lookalikes() -> dict[int, str]:
+    """Characters that stand for one of ASCII: letters and digits in other styles or scripts, and wide signs."""
+    table = {code: chr(alike) for code, alike in _ALIKE.items()}
+    for code in range(128, sys.maxunicode + 1):
+        if (kind := unicodedata.category(chr(code))) == "Nd":
+            table[code] = str(unicodedata.digit(chr(code)))
+        elif kind in ("Lu", "Ll") or 0xFF00 < code < 0xFF5F:
+            alike = unicodedata.normalize("NFKC", chr(code))
+            if len(alike) == 1 and alike.isascii():
+                table[code] = alike
+    return table
+
+
+_LOOKALIKES = _lookalikes()
 _DIGITS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 _DIGIT = "|".join(_DIGITS)
+# "at" and "dot" as English, German, French, Spanish and Portuguese texts spell them
+_AT_WORD, _DOT_WORD = "at|ät|arobase|arroba", "dot|punkt|point|punto|ponto"
+# ends of host names that aren't words likely to follow "dot" by chance
+_END = "com|org|net|edu|gov|info|io|co|eu|uk|de|fr|es|pt|br|ch|nl|ca|au|example|test|invalid"
+_HOST = r"[A-Za-z0-9-]++"
 _DISGUISE = re.compile(
     # at least four spelled digits in a row, told apart by spaces or hyphens
     rf"(?P<digits>\b(?:{_DIGIT})(?:[ -](?:{_DIGIT}|[0-9])){{3,}}+\b)"
-    # bracketed at and dot
-    r"|(?P<at> ?[\[({<] ?at ?[\])}>] ?)|(?P<dot> ?[\[({<] ?dot ?[\])}>] ?)"
+    # bracketed at and dot, as a word or a sign
+    rf"|(?P<at> ?[\[({{<] ?(?:{_AT_WORD}|@) ?[\])}}>] ?)|(?P<dot> ?[\[({{<] ?(?:{_DOT_WORD}|\.) ?[\])}}>] ?)"
     # name at host dot end, without brackets
-    r"|(?P<words>(?<=[A-Za-z0-9]) at (?=[A-Za-z0-9-]++(?: dot [A-Za-z0-9-]++)++))|(?P<dots>(?<=[A-Za-z0-9]) dot (?=[A-Za-z]{2,}))",
+    rf"|(?P<words>(?<=[A-Za-z0-9]) (?:{_AT_WORD}) (?={_HOST}(?:(?: (?:{_DOT_WORD}) |\.){_HOST})*? (?:{_DOT_WORD}) (?:{_END})\b))"
+    rf"|(?P<dots>(?<=[A-Za-z0-9]) (?:{_DOT_WORD}) (?={_HOST} (?:{_DOT_WORD}|{_AT_WORD}) |(?:{_END})\b))",
     re.IGNORECASE,
 )
-_LOOKS_ALIKE = re.compile(f"[{''.join(map(chr, _LOOKALIKES))}]")
-_BRACKETED = re.compile(r"[\[({<] ?(?:at|dot) ?[\])}>]")
+_SIGNS = re.compile(rf" (?:{_DOT_WORD}) |[\[({{<] ?(?:{_AT_WORD}|{_DOT_WORD}|@|\.) ?[\])}}>]", re.IGNORECASE)
 # what follows the first of the spelled digits
 _MORE_DIGITS = re.compile(rf"(?:[ -](?:{_DIGIT}|[0-9])){{3}}", re.IGNORECASE)
 
@@ -87,11 +110,7 @@ def may_be_disguised(text: str) -> bool:
 
     It holds for every text that ``normalise`` would change, and for some others.
     """
-    if not text.isascii() and _LOOKS_ALIKE.search(text) or _MORE_DIGITS.search(text):
-        return True
-    text = text.lower()
-    # an unbracketed "at" counts only before a host with a "dot"
-    return " dot " in text or _BRACKETED.search(text) is not None
+    return not text.isascii() and text.translate(_LOOKALIKES) != text or bool(_MORE_DIGITS.search(text) or _SIGNS.search(text))
 
 
 def normalise(text: str) -> tuple[str, list[int], list[tuple[int, int]]]:
@@ -142,14 +161,28 @@ def find(text: str | None) -> list[tuple[str, int, int, bool]]:
             width = (begins[k + 1] if k + 1 < len(begins) else len(copy)) - begins[k]
             return (start + at - begins[k], start + at - begins[k] + 1) if width == stop - start else (start, stop)
 
+        taken = _merged(plain)
         for kind, first, end in find_plain(copy):
             start, stop = origin(first)[0], origin(end - 1)[1]
-            if not any(start < e and s < stop for _, s, e in plain):
+            # the last plain part that begins before this finding ends
+            k = bisect_left(taken, (stop,)) - 1
+            if k < 0 or taken[k][1] <= start:
                 found.append((kind, start, stop, False))
         found.sort(key=lambda f: (KINDS.index(f[0]), f[1]))
     return found
 
 
+def _merged(spans: list[Span]) -> list[tuple[int, int]]:
+    """The parts of the text that the spans cover, in order and apart from each other."""
+    parts: list[tuple[int, int]] = []
+    for start, end in sorted((start, end) for _, start, end in spans):
+        if parts and start <= parts[-1][1]:
+            parts[-1] = (parts[-1][0], max(parts[-1][1], end))
+        else:
+            parts.append((start, end))
+    return parts
+
+
 def redact(text: str, spans: Iterable[tuple[str, int, int, bool]]) -> str:
     """The text with each finding replaced by its kind in brackets; of overlapping ones, the first names the part."""
     out, at = [], 0

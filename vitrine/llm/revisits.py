@@ -18,6 +18,10 @@ def _names_in_lower_case(headers: Column) -> Column:
     return F.aggregate(pairs, F.create_map().cast("map<string,string>"), lambda m, e: F.map_concat(F.map_filter(m, lambda k, _: k != e["col1"]), F.map_from_arrays(F.array(e["col1"]), F.array(e["value"]))))
 
 
+def _strong(validator: Column) -> Column:
+    return F.regexp_replace(validator, r"^\s*W/", "")
+
+
 def resolve_revisits(records: DataFrame, period: str = "day") -> DataFrame:
     """Every not-modified record with the latest earlier full response for its address.
 
@@ -55,7 +59,8 @@ def resolve_revisits(records: DataFrame, period: str = "day") -> DataFrame:
     known = F.col("page").isNotNull() & F.col("captured_at").isNotNull()
     found = found.withColumn("found", F.when(known, F.coalesce("latest", "before")))
     theirs = F.col("found")["headers"]
-    differs = [F.coalesce(F.col("headers")[v] != theirs[v], F.lit(False)) for v in VALIDATORS]
+    # a 304 answer compares ETags weakly, so a leading W/ makes no difference
+    differs = [F.coalesce(_strong(F.col("headers")[v]) != _strong(theirs[v]), F.lit(False)) for v in VALIDATORS]
     outcome = F.when(F.col("found").isNull(), "missing").when(differs[0] | differs[1], "changed").otherwise("resolved")
     updates = F.map_filter("headers", lambda name, _: name.isin(*UPDATED))
     merged = F.map_concat(F.map_filter(theirs, lambda name, _: ~F.map_contains_key(updates, name)), updates)

@@ -39,6 +39,11 @@ class FactorizationMachine:
     linear: np.ndarray
     factors: np.ndarray
 
+    @property
+    def can_tell(self) -> bool:
+        """Whether the labels told toxic texts from others at all; if not, all texts score alike."""
+        return len(self.slots) > 0
+
     def scores(self, terms: list[np.ndarray]) -> np.ndarray:
         """Probability of toxicity for each set of slots."""
         place = np.full(1 << SLOT_BITS, -1, np.int32)

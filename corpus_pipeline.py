@@ -14,8 +14,13 @@ from vitrine.session import work_area
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what a toxicity model fitted on the labelled documents doesn't reject."""
+    """Keep what a toxicity model fitted on the labelled documents doesn't reject.
+
+    If the labels can't tell toxic texts from others, for lack of either, all stay.
+    """
     model = toxicity.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    if not model.can_tell:
+        return docs
     return docs.where(toxicity.toxicity_score(F.col("text"), model) < 0.5)
 
 

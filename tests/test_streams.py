@@ -3,6 +3,7 @@ micro-batches, stop, restart and replay, and compare with the batch result."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 
@@ -14,6 +15,7 @@ from vitrine.plans import dashboard, storage
 from vitrine.plans import captures as capture_jobs
 from pyspark.sql import functions as F
 
+from vitrine import schema
 from vitrine.sources import csv_outputs, history_store
 from vitrine.streaming import ingest, kpis, pages
 
@@ -99,3 +101,17 @@ def test_ingest_csv_landing(spark, tables_dir, tmp_path):
     )
     want = enrich.enrich_offers(latest).drop("landed_at")
     assert spark_rows(history_store.read_history(spark, store)) == spark_rows(want)
+
+
+def test_snapshot_goes_by_full_times(spark, tmp_path):
+    """Two batches of one second, the later one stored first. Offers are made up for the test."""
+    store, snapshot = str(tmp_path / "history"), str(tmp_path / "snapshot")
+    for batch_id, micro in (("a", 900_000), ("b", 200_000), ("a", 100_000)):
+        time = dt.datetime(2024, 1, 1, 0, 0, 0, micro)
+        row = (batch_id, 1, "Blazer", "B", 1, 2, time, 0.5, "Pouco Luxoso", "Baixa", 50.0, "Blazer")
+        batch = spark.createDataFrame([row], schema.HISTORY)
+        history_store.replace_batches(batch, store)
+        ingest.refresh_snapshot(spark, store, snapshot, batch.select("batch_id"))
+        held = csv_outputs.read_snapshot(spark, snapshot).first()["batch_id"]
+        # once "a" is processed again with an earlier time, "b" is the newest
+        assert held == ("b" if micro == 100_000 else "a")

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from vitrine import schema
 from vitrine.sources import csv_outputs, history_store
-from vitrine.streaming import ingest, kpis, pages
+from vitrine.plans import streams
+from vitrine.sources import tables
+from vitrine.streaming import alerts, ingest, kpis, pages
 
 
 def split_table(src: str, folder: str, n_files: int, seed: int) -> None:
@@ -115,3 +117,23 @@ def test_snapshot_goes_by_full_times(spark, tmp_path):
         held = csv_outputs.read_snapshot(spark, snapshot).first()["batch_id"]
         # once "a" is processed again with an earlier time, "b" is the newest
         assert held == ("b" if micro == 100_000 else "a")
+
+
+@pytest.mark.parametrize("which", ["tables_dir", "odd_dir"])
+def test_price_alerts_after_restart_and_replay(spark, request, which, tmp_path):
+    source = request.getfixturevalue(which)
+    folder, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    split_table(f"{source}/landed_offers.parquet", folder, 4, seed=5)
+    late = os.path.join(folder, sorted(os.listdir(folder))[-1])
+    os.rename(late, str(tmp_path / "late.parquet"))
+    history, chosen = tables.offer_history(spark, source), tables.saved_selections(spark, source)
+
+    def run(checkpoint):
+        alerts.alert_price_drops(spark, folder, history, chosen, out, str(tmp_path / checkpoint), max_files_per_trigger=2)
+
+    run("first")
+    os.rename(str(tmp_path / "late.parquet"), late)
+    run("first")
+    assert_same(alerts.read_alerts(spark, out), duck(source), streams.ALERT_SELECTION_PRICE_DROPS_SQL)
+    run("replay")
+    assert_same(alerts.read_alerts(spark, out), duck(source), streams.ALERT_SELECTION_PRICE_DROPS_SQL)

@@ -15,19 +15,20 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from vitrine.plans import captures, dashboard, landing, refresh, storage, streams
+from vitrine.plans import captures, dashboard, landing, refresh, storage, streams, trends
 
 _MODULES = (dashboard, landing, captures, storage, refresh, streams)
 
 
 def jobs() -> dict[str, object]:
-    """Every function of ``(spark, tables_dir)`` in the job modules."""
+    """Every function of ``(spark, tables_dir)`` in the job modules that returns a table."""
     found = {}
     for module in _MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            if list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]:
+            signature = inspect.signature(fn)
+            if list(signature.parameters)[:2] == ["spark", "tables_dir"] and signature.return_annotation == "DataFrame":
                 found[name] = fn
     return found
 

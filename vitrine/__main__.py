@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 from vitrine.plans import captures, dashboard, landing, refresh, storage, streams, trends
 
-_MODULES = (dashboard, landing, captures, storage, refresh, streams)
+_MODULES = (dashboard, landing, captures, storage, refresh, trends, streams)
 
 
 def jobs() -> dict[str, object]:

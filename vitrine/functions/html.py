@@ -58,6 +58,25 @@ def field_pattern(component: str) -> str:
     return rf"<[pP] (?i:data-component)\s*+=\s*+{value}>({_CONTENT})"
 
 
+def card_parts(content: Column, components: dict[str, str]) -> Column:
+    """The field elements of a capture and the starts and ends of its list
+    items, in document order, as ``part`` and ``text``.
+
+    ``components`` names the fields' ``data-component`` values. ``part`` is the
+    field's name, ``open`` or ``close``; ``content`` is markup reduced by
+    ``plain_markup``."""
+    item = rf"</?+[lL][iI] (?:(?i:data-component)\s*+=\s*+{_VALUE})?+>"
+    found = F.regexp_extract_all(content, F.lit("|".join([item, *map(field_pattern, components.values())])), 0)
+
+    def part(piece: Column) -> Column:
+        name = F.when(piece.startswith("</"), F.lit("close"))
+        for field, component in components.items():
+            name = name.when(piece.rlike(f"^{field_pattern(component)}"), F.lit(field))
+        return F.struct(name.otherwise("open").alias("part"), element_text(piece).alias("text"))
+
+    return F.transform(found, part)
+
+
 def plain_markup(html: Column) -> Column:
     """Markup without scripts, styles and comments, and with every tag reduced
     to its name and its ``data-component`` attribute."""

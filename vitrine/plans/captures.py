@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators import captures, deliveries, naming
+from vitrine.operators import captures, deliveries, naming, own_cards
 from vitrine.operators.joins import join_per_key
 from vitrine.session import work_area
 from vitrine.sources import landing, tables
@@ -39,6 +39,11 @@ def misaligned_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return captures.misaligned_captures(tables.offer_pages(spark, tables_dir))
 
 
+def repair_shifted_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offers that were given another card's brand or prices, with those of their own."""
+    return own_cards.repair_shifted_offers(tables.offer_pages(spark, tables_dir))
+
+
 def drop_empty_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return captures.drop_empty_runs(
         tables.offer_pages(spark, tables_dir), tables.scrape_runs(spark, tables_dir)

@@ -14,12 +14,13 @@ from tests.helpers import assert_same, duck, spark_rows
 from vitrine.plans import dashboard, storage
 from vitrine.plans import captures as capture_jobs
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vitrine import schema
 from vitrine.sources import csv_outputs, history_store
 from vitrine.plans import streams
 from vitrine.sources import tables
-from vitrine.streaming import alerts, ingest, kpis, pages
+from vitrine.streaming import alerts, arrivals, ingest, kpis, pages
 
 
 def split_table(src: str, folder: str, n_files: int, seed: int) -> None:
@@ -137,3 +138,25 @@ def test_price_alerts_after_restart_and_replay(spark, request, which, tmp_path):
     assert_same(alerts.read_alerts(spark, out), duck(source), streams.ALERT_SELECTION_PRICE_DROPS_SQL)
     run("replay")
     assert_same(alerts.read_alerts(spark, out), duck(source), streams.ALERT_SELECTION_PRICE_DROPS_SQL)
+
+
+@pytest.mark.parametrize("named_keys", [arrivals.NAMED_KEYS, 0])
+def test_arrivals_of_touched_keys_only(spark, tmp_path, monkeypatch, named_keys):
+    """Rows are made up for the test, and so is the damaged file of a batch that isn't touched."""
+    monkeypatch.setattr(arrivals, "NAMED_KEYS", named_keys)
+    folder = str(tmp_path / "arrivals")
+
+    def arrive(file: str, *rows: tuple) -> None:
+        micro = spark.createDataFrame(list(rows), "batch_id string, pos long")
+        arrivals.store_arrivals(micro.selectExpr("*", f"'{file}' as source_file", "timestamp_ntz '2024-01-01' as arrived_at"), folder, "batch_id")
+
+    arrive("one", ("01", 1), ("01", 1), ("02", 2))
+    arrive("two", ("01", 3))
+    arrive("one", ("01", 1), ("01", 1), ("02", 2))
+    if named_keys:
+        for path in (tmp_path / "arrivals" / "batch_id=02").rglob("*.parquet"):
+            path.write_bytes(b"damaged")
+    declared = StructType(schema.RAW_BATCH.fields[:1] + schema.RAW_BATCH.fields[2:3])
+    touched = spark.createDataFrame([("01",), ("01",), ("03",)], "batch_id string")
+    got = arrivals.read_arrivals(spark, folder, declared, "batch_id", touched)
+    assert spark_rows(got.select("batch_id", "pos")) == [("01", 1), ("01", 1), ("01", 3)]

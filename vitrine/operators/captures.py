@@ -24,12 +24,13 @@ PAGE_KEYS = ["run_id", "page_no"]
 FIELD_LISTS = list(rules.CARD_FIELD_COMPONENTS)  # products, brands, prices, originals
 
 
-def card_field_lists(pages: DataFrame) -> DataFrame:
-    """Per capture: the four ordered field lists (markup is dropped)."""
+def card_field_lists(pages: DataFrame, *keep: str) -> DataFrame:
+    """Per capture: the four ordered field lists (markup is dropped) and the
+    columns named in ``keep``."""
     # its own step, so that the markup is reduced once for all four lists
-    stripped = pages.select(*CAPTURE_KEYS, plain_markup(F.col("html")).alias("content"))
+    stripped = pages.select(*CAPTURE_KEYS, *keep, plain_markup(F.col("html")).alias("content"))
     fields = card_fields(F.col("content"))
-    return stripped.select(*CAPTURE_KEYS, *[fields[name].alias(name) for name in FIELD_LISTS])
+    return stripped.select(*CAPTURE_KEYS, *keep, *[fields[name].alias(name) for name in FIELD_LISTS])
 
 
 def cards_per_capture(pages: DataFrame) -> DataFrame:
@@ -109,7 +110,11 @@ def kept_field_lists(pages: DataFrame) -> DataFrame:
     """Field lists of the kept captures only. Every capture is parsed once:
     its lists are stored, the cut runs on their lengths, and a size-checked
     semi-join on the unique capture key picks the lists of kept captures."""
-    lists = stored_once(page_field_lists(pages))
+    return lists_until_stable(stored_once(page_field_lists(pages)))
+
+
+def lists_until_stable(lists: DataFrame) -> DataFrame:
+    """The field lists of kept captures among those of all captures."""
     counts = lists.select(*CAPTURE_KEYS, F.size("products").cast("int").alias("n_cards"))
     return join_per_key(lists, stable_capture_keys(counts), CAPTURE_KEYS, "left_semi")
 

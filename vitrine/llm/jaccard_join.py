@@ -22,7 +22,8 @@ from vitrine.llm.signature_tree import SignatureTree, bitmap, same_width
 from vitrine.llm.storage import ID_KEY, TEXT_KEY, id_key, keep
 from vitrine.llm.terms import hash_words, join_hashes, mix, shingle_sets, words
 
-SLOT_BITS = 20
+SLOT_BITS = 24
+SELDOM = 3
 BLOCK_SHINGLES = 1_500_000
 BROADCAST_NUMBERS = 4_000_000
 
@@ -42,7 +43,7 @@ def link_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     id is the smallest only where no other is. Other columns aren't read.
     """
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    signed = texts.withColumn("s", _signature(_slot_counts(texts, n), n, percent)("text"))
+    signed = texts.withColumn("s", _signature(_slot_levels(texts, n), n, percent)("text"))
     sets = keep(signed.select("doc_id", "text_hash", "s.*"))
     # one document stands for all with the same set
     models = (
@@ -87,30 +88,31 @@ def _slot(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def _slot_counts(texts: DataFrame, n: int) -> np.ndarray:
-    """How many n-grams fall into each hash slot, where that is many for the number of documents.
+def _slot_levels(texts: DataFrame, n: int) -> np.ndarray:
+    """How often the n-grams of each hash slot occur, in powers of two; 0 for most.
 
-    The table has a fixed size. It only decides which n-grams count as rare,
-    so that a line found everywhere doesn't put everything in one group; what
-    links doesn't depend on it.
+    A task reports only slots that it met more than ``SELDOM`` times. It has
+    far more slots than n-grams that would meet in one by chance, however large
+    the corpus, so what it reports are repeated passages. The table has a fixed
+    size. It only decides which n-grams count as rare, so that a passage of many
+    documents doesn't put them in one group; what links doesn't depend on it.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts, documents = np.zeros(1 << SLOT_BITS, np.int64), 0
+        counts = np.zeros(1 << SLOT_BITS, np.int32)
         for batch in batches:
-            documents += len(batch)
             for text in batch["text"]:
                 np.add.at(counts, _slot(join_hashes(hash_words(words(text)), n)), 1)
-        slots = np.flatnonzero(counts > max(8, documents // 500))
+        slots = np.flatnonzero(counts > SELDOM)
         yield pd.DataFrame({"slot": slots, "n": counts[slots]})
 
-    found = texts.select("text").mapInPandas(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(1 << SLOT_BITS, np.int64)
-    counts[found["slot"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
-    return counts
+    found = texts.select("text").mapInPandas(count, "slot int, n long").groupBy("slot").agg(F.ceil(F.log2(F.sum("n"))).cast("byte").alias("level")).toPandas()
+    levels = np.zeros(1 << SLOT_BITS, np.uint8)
+    levels[found["slot"].to_numpy(np.int64)] = found["level"].to_numpy(np.uint8)
+    return levels
 
 
-def _signature(counts: np.ndarray, n: int, percent: int):
+def _signature(levels: np.ndarray, n: int, percent: int):
     """Size, hash, bitmap and rarest members of a text's shingle set: one member more than a similar set may lack."""
 
     def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -121,7 +123,7 @@ def _signature(counts: np.ndarray, n: int, percent: int):
                 sizes.append(size)
                 hashes.append(int(mix(shingles + np.uint64(size)).sum(dtype=np.uint64).view(np.int64)))
                 bits.append(bitmap(shingles).tobytes())
-                order = np.lexsort((shingles, counts[_slot(shingles)]))
+                order = np.lexsort((shingles, levels[_slot(shingles)]))
                 rare.append(shingles[order[: size - -(-percent * size // 100) + 1]].view(np.int64))
             yield pd.DataFrame({"n_shingles": sizes, "set_hash": hashes, "bits": bits, "rare": rare})
 

@@ -160,3 +160,12 @@ def test_arrivals_of_touched_keys_only(spark, tmp_path, monkeypatch, named_keys)
     touched = spark.createDataFrame([("01",), ("01",), ("03",)], "batch_id string")
     got = arrivals.read_arrivals(spark, folder, declared, "batch_id", touched)
     assert spark_rows(got.select("batch_id", "pos")) == [("01", 1), ("01", 1), ("01", 3)]
+
+
+@pytest.mark.parametrize("job", ["ingest_landed_stream", "stream_extract_pages", "stream_headline_kpis", "alert_selection_price_drops"])
+def test_tables_of_several_files(spark, odd_dir, tmp_path, job):
+    for name in ("landed_offers", "offer_pages", "offer_history", "saved_selections"):
+        split_table(f"{odd_dir}/{name}.parquet", str(tmp_path / f"{name}.parquet"), 3, seed=2)
+    run = getattr(streams, job)
+    got = spark_rows(run(spark, str(tmp_path)))
+    assert got and got == spark_rows(run(spark, odd_dir))

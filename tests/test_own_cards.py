@@ -89,3 +89,10 @@ def test_nested_stray_and_open_items(spark):
     assert spark_rows(got) == want
     assert {r[0] for r in want} == {1, 2, 3, 4}
     assert own_cards.repair_shifted_offers(spark.createDataFrame([], schema.PAGES)).isEmpty()
+
+
+def test_offers_are_never_sorted(spark, tables_dir):
+    """What a task holds doesn't grow with the number of captures."""
+    repaired = captures.repair_shifted_offers(spark, tables_dir)
+    plan = repaired._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan and "Window" not in plan

@@ -7,7 +7,8 @@ inside the list item that holds the product instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine import rules
@@ -25,43 +26,55 @@ _VALUES = {
 }
 
 
-def _latest(condition: Column, value: Column, window) -> Column:
-    """The value of the last row so far that meets a condition."""
-    return F.last(F.when(condition, value), ignorenulls=True).over(window)
+# one character for each kind of part
+_LETTERS = {"open": "<", "close": ">", "products": "p", "brands": "0", "prices": "1", "originals": "2"}
 
 
-def own_card_values(parts: DataFrame) -> DataFrame:
+def own_parts(parts: str) -> list[list[int | None] | None]:
+    """For every product of a capture, where the innermost list item around it
+    has its first brand, price and original price; None outside any item.
+
+    ``parts`` has a letter for each part. Fields of nested items count for the
+    outer ones too. An end without a start closes nothing."""
+    around, items = [], []
+    for at, part in enumerate(parts):
+        if part == "<":
+            items.append([None] * len(_VALUES))
+        elif part == ">":
+            if items:
+                items.pop()
+        elif part == "p":
+            around.append(items[-1] if items else None)
+        else:
+            # an item that has the field already lies in items that have it too
+            for item in reversed(items):
+                if item[int(part)] is not None:
+                    break
+                item[int(part)] = at
+    return around
+
+
+def own_card_values(parts: Column) -> Column:
     """Brand and prices of every product from the innermost list item around it.
 
-    ``parts`` has the capture keys and ``parts``, the array of ``card_parts``.
-    A field's first element inside the item counts, nested items included; a
-    field that the item lacks gets its placeholder. Products outside any item
-    are left out. ``card_no`` numbers all products of a capture from 1.
-    """
-    rows = parts.select(*CAPTURE_KEYS, F.posexplode("parts").alias("at", "p")).select(*CAPTURE_KEYS, "at", "p.*")
-    capture = Window.partitionBy(*CAPTURE_KEYS)
-    forwards, backwards = capture.orderBy("at"), capture.orderBy(F.desc("at"))
-    opens, closes, product = (F.col("part") == name for name in ("open", "close", "products"))
-    step = F.when(opens, 1).when(closes, -1).otherwise(0)
-    coming = {name: _latest(F.col("part") == name, F.struct("at", "text"), backwards) for name in _VALUES}
-    placed = (
-        rows.withColumns({"sum": F.sum(step).over(forwards), "card_no": F.sum(product.cast("int")).over(forwards), **coming})
-        # an end without a start closes nothing
-        .withColumn("depth", F.col("sum") - F.least(F.lit(0), F.min("sum").over(forwards)))
-        .withColumn("level", F.col("depth") + closes.cast("int"))
-    )
-    # the items of one level follow each other, so the last one begun is the one around
-    level = Window.partitionBy(*CAPTURE_KEYS, "level")
-    item = _latest(opens, F.struct(*_VALUES), level.orderBy("at"))
-    end = _latest(closes, F.col("at"), level.orderBy(F.desc("at")))
-    around = placed.withColumns({"item": item, "end": end}).where(product & (F.col("level") > 0))
-
-    def own(name: str) -> Column:
-        field, (column, placeholder) = F.col("item")[name], _VALUES[name]
-        inside = field["at"].isNotNull() & (F.col("end").isNull() | (field["at"] < F.col("end")))
-        return F.when(inside, field["text"]).otherwise(placeholder).alias(column)
-
-    return around.select(*CAPTURE_KEYS, F.col("card_no").cast("int").alias("card_no"), *[own(name) for name in _VALUES])
+    ``parts`` is the array of ``card_parts``. A field's first element inside the
+    item counts, nested items included; a field that the item lacks gets its
+    placeholder. A product outside any item has null instead. A capture is
+    worked on as one row, so nothing is sorted or shuffled."""
+    letter_of = F.create_map(*[F.lit(x) for pair in _LETTERS.items() for x in pair])
+    letters = F.transform(parts, lambda p: F.element_at(letter_of, p["part"]))
+
+    def places(captures: pd.Series) -> pd.Series:
+        return captures.map(own_parts)
+
+    def values(places: Column) -> Column:
+        own = [
+            F.coalesce(F.get(parts, places[k])["text"], F.lit(placeholder)).alias(column)
+            for k, (column, placeholder) in enumerate(_VALUES.values())
+        ]
+        return F.when(places.isNotNull(), F.struct(*own))
+
+    return F.transform(F.pandas_udf(places, "array<array<int>>")(F.array_join(letters, "")), values)
 
 
 def repair_shifted_offers(pages: DataFrame) -> DataFrame:
@@ -71,9 +84,10 @@ def repair_shifted_offers(pages: DataFrame) -> DataFrame:
     parts = stored_once(parts.select(*CAPTURE_KEYS, card_parts(F.col("content"), rules.CARD_FIELD_COMPONENTS).alias("parts")))
     counts = parts.select(*CAPTURE_KEYS, F.expr("size(filter(parts, p -> p.part = 'products'))").alias("n_cards"))
     kept = join_per_key(parts, stable_capture_keys(counts), CAPTURE_KEYS, "left_semi")
-    lists = kept.select(*CAPTURE_KEYS, *[F.expr(f"transform(filter(parts, p -> p.part = '{name}'), p -> p.text)").alias(name) for name in FIELD_LISTS])
+    fields = [F.expr(f"transform(filter(parts, p -> p.part = '{name}'), p -> p.text)").alias(name) for name in FIELD_LISTS]
+    lists = kept.select(*CAPTURE_KEYS, *fields, own_card_values(F.col("parts")).alias("own"))
     columns = [column for column, _ in _VALUES.values()]
-    extracted = align_card_fields(lists).withColumnsRenamed({c: f"extracted_{c}" for c in columns})
-    both = extracted.join(own_card_values(kept), [*CAPTURE_KEYS, "card_no"])
+    extracted = align_card_fields(lists, "own").withColumnsRenamed({c: f"extracted_{c}" for c in columns})
+    both = extracted.withColumn("own", F.get("own", F.col("card_no") - 1)).where("own is not null").select("*", "own.*")
     differs = " or ".join(f"{c} != extracted_{c}" for c in columns)
     return both.where(differs).select(*CAPTURE_KEYS, "card_no", "product", *columns, *[f"extracted_{c}" for c in columns])

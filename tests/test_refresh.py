@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import spark_rows
 from vitrine.plans import captures, refresh
-from vitrine.sources import csv_outputs, landing, tables
+from vitrine.sources import csv_outputs, history_store, landing, tables
 
 
 def test_refresh_adds_each_run_as_a_new_batch(spark, tables_dir):
@@ -107,3 +107,12 @@ def test_two_refreshes_equal_one(spark, tables_dir):
     stores = refresh.filled_stores(spark, tables_dir)
     refresh.refresh(tables.offer_pages(spark, tables_dir), tables.scrape_runs(spark, tables_dir), stores)
     assert spark_rows(twice) == spark_rows(stores.history(spark))
+
+
+def test_the_history_is_read_once_for_all_stores(spark, tables_dir, tmp_path, monkeypatch):
+    pages, runs = tables.offer_pages(spark, tables_dir), tables.scrape_runs(spark, tables_dir)
+    stores = _stores(tmp_path, "serving_read_once", tables.offer_history(spark, tables_dir))
+    read, times = history_store.read_history, []
+    monkeypatch.setattr(history_store, "read_history", lambda *args: times.append(args) or read(*args))
+    assert not refresh.refresh(pages, runs, stores).isEmpty()
+    assert len(times) == 1

@@ -15,10 +15,12 @@ import os
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vitrine import schema
 from vitrine.operators import deliveries, enrich, history
@@ -28,6 +30,7 @@ from vitrine.session import work_area
 from vitrine.sources import catalog, csv_outputs, history_store, landing, tables
 
 WRITE_ORDER = ("landing", "history", "snapshot", "log", "serving")
+_BATCH_KEYS = ("batch_id", "batch_ts")
 
 
 @dataclass(frozen=True)
@@ -60,8 +63,7 @@ def refresh(
     """Finish what an earlier call left undone, then land the offers of runs
     not taken before under new batch names, enrich them, replace them in the
     history, point the snapshot at the newest stored batch and add the new
-    batches to the log and the serving table. Returns the enriched new batches,
-    read from the history.
+    batches to the log and the serving table. Returns the enriched new batches.
 
     Another call without new runs changes nothing. A run without any capture in
     ``pages`` waits for a call that has some; one whose captures show no cards
@@ -73,10 +75,7 @@ def refresh(
     plan = _settle(pages, runs, stores, also_used)
     if plan is not None:
         published.append(_publish(spark, stores, plan, after_store))
-    new = spark.createDataFrame([], "batch_id string")
-    for batches in published:
-        new = new.unionByName(batches)
-    return join_per_key(stores.history(spark), new.distinct(), ["batch_id"], "left_semi")
+    return reduce(DataFrame.unionByName, published, spark.createDataFrame([], schema.HISTORY))
 
 
 def _settle(pages: DataFrame, runs: DataFrame, stores: Stores, also_used: DataFrame | None) -> str | None:
@@ -93,11 +92,11 @@ def _settle(pages: DataFrame, runs: DataFrame, stores: Stores, also_used: DataFr
     new_runs = spark.read.schema("run_id long").parquet(fresh)
     if new_runs.isEmpty():
         return None
-    used = landing.existing_batches(spark, stores.path("landing")).unionByName(
-        stores.history(spark).select("batch_id")
-    )
-    if also_used is not None:
-        used = used.unionByName(also_used.select("batch_id"))
+    used = landing.existing_batches(spark, stores.path("landing"))
+    used = used.unionByName(history_store.stored_batches(spark, stores.path("history")))
+    for others in (stores.earlier, also_used):
+        if others is not None:
+            used = used.unionByName(others.select("batch_id"))
     new_pages = join_per_key(pages, new_runs, ["run_id"], "left_semi")
     landed_batch_rows(new_pages, runs, used).write.parquet(stores.path(f"progress/rows/{plan}"))
     _note(new_runs.withColumn("plan", F.lit(plan)), stores, "runs")
@@ -107,44 +106,47 @@ def _settle(pages: DataFrame, runs: DataFrame, stores: Stores, also_used: DataFr
 def _publish(
     spark: SparkSession, stores: Stores, plan: str, after_store: Callable[[str], None] | None
 ) -> DataFrame:
-    """Write a plan's batches to every store that lacks them; returns their ids."""
+    """Write a plan's batches to every store that lacks them; returns them enriched.
+
+    They are enriched once, into a table that history, log and serving table are
+    written from: the history holds a folder per batch, which takes far longer to read."""
     rows = spark.read.schema(schema.RAW_BATCH).parquet(stores.path(f"progress/rows/{plan}"))
-    batches = rows.select("batch_id").distinct()
+    enriched = stores.path(f"progress/enriched/{plan}")
     written = _noted(spark, stores, "written", "plan string, store string").where(F.col("plan") == plan)
     done = {row["store"] for row in written.collect()}
+    if _noted(spark, stores, "enriched", "plan string").where(F.col("plan") == plan).isEmpty():
+        enrich.enrich_offers(rows, _BATCH_KEYS).write.mode("overwrite").parquet(enriched)
+        _note(spark.createDataFrame([(plan,)], "plan string"), stores, "enriched")
+    offers = spark.read.schema(schema.HISTORY).parquet(enriched)
     empty = rows.isEmpty()
     for store in WRITE_ORDER:
         if store in done:
             continue
         if not empty:
-            _write(spark, stores, store, plan, rows, batches)
+            _write(spark, stores, store, plan, rows, offers)
             if after_store is not None:
                 after_store(store)
         _note(spark.createDataFrame([(plan, store)], "plan string, store string"), stores, "written")
-    return batches
+    return offers
 
 
 def _write(
-    spark: SparkSession, stores: Stores, store: str, plan: str, rows: DataFrame, batches: DataFrame
+    spark: SparkSession, stores: Stores, store: str, plan: str, rows: DataFrame, offers: DataFrame
 ) -> None:
     """Write a plan's batches to one store, replacing what an interrupted call left of them."""
     path = stores.path(store)
     if store == "landing":
         landing.finish_raw_batches(rows, path)
-        return
-    if store == "history":
-        history_store.replace_batches(enrich.enrich_offers(rows, ("batch_id", "batch_ts")), path)
-        return
-    stored = stores.history(spark)
-    if store == "snapshot":
+    elif store == "history":
+        history_store.replace_batches(offers, path)
+    elif store == "snapshot":
+        stored = stores.history(spark)
         batch_id, batch_ts = deliveries.newest_key(stored, "batch_ts")
         csv_outputs.write_snapshot(deliveries.rows_of(stored, batch_id, "batch_ts", batch_ts), path)
-        return
-    new = join_per_key(stored, batches, ["batch_id"], "left_semi")
-    if store == "log":
-        csv_outputs.append_csv_log(new, path, once=True)
+    elif store == "log":
+        csv_outputs.append_csv_log(offers, path, once=True)
     else:
-        catalog.publish_part(history.serving_projection(new), stores.database, stores.table, plan, path)
+        catalog.publish_part(history.serving_projection(offers), stores.database, stores.table, plan, path)
 
 
 def _note(rows: DataFrame, stores: Stores, name: str) -> None:
@@ -153,11 +155,16 @@ def _note(rows: DataFrame, stores: Stores, name: str) -> None:
 
 def _noted(spark: SparkSession, stores: Stores, name: str, columns: str) -> DataFrame:
     """Notes of earlier calls; none before the first."""
+    return _or_empty(spark, lambda: spark.read.schema(columns).parquet(stores.path(f"progress/{name}")), columns)
+
+
+def _or_empty(spark: SparkSession, read: Callable[[], DataFrame], declared: str | StructType) -> DataFrame:
+    """What ``read`` gives; no rows where nothing has been written yet."""
     try:
-        return spark.read.schema(columns).parquet(stores.path(f"progress/{name}"))
+        return read()
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err):
-            return spark.createDataFrame([], columns)
+            return spark.createDataFrame([], declared)
         raise
 
 

@@ -3,10 +3,14 @@ publishes them next to the stored history."""
 
 from __future__ import annotations
 
+import datetime as dt
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import spark_rows
+from tests.helpers import normalise, spark_rows
+from vitrine import schema
 from vitrine.plans import captures, refresh
 from vitrine.sources import csv_outputs, history_store, landing, tables
 
@@ -116,3 +120,18 @@ def test_the_history_is_read_once_for_all_stores(spark, tables_dir, tmp_path, mo
     monkeypatch.setattr(history_store, "read_history", lambda *args: times.append(args) or read(*args))
     assert not refresh.refresh(pages, runs, stores).isEmpty()
     assert len(times) == 1
+
+
+def test_small_batches_taken_over_share_files(spark, tmp_path):
+    """Offers are made up for the test."""
+    time, folder, n = dt.datetime(2024, 1, 1), str(tmp_path), 300
+    landed = [{"batch_id": f"0{k}", "batch_ts": time, "landed_at": time, "pos": 1, "product": f' "{k}', "brand": None} for k in range(n)]
+    stored = [{"batch_id": f"0{k}", "batch_ts": time, "pos": 1, "product": "", "price": k} for k in range(n)]
+    spark.createDataFrame(landed, schema.LANDED).write.parquet(f"{folder}/landed_offers.parquet")
+    spark.createDataFrame(stored, schema.HISTORY).write.parquet(f"{folder}/offer_history.parquet")
+    stores = refresh.filled_stores(spark, folder)
+    assert len([*Path(stores.folder).rglob("*.csv")]) < 100
+    names = ["batch_id", "batch_ts", "pos", "product", "brand"]
+    assert spark_rows(stores.landed(spark).select(names)) == normalise(tuple(r[c] for c in names) for r in landed)
+    names = ["batch_id", "batch_ts", "pos", "product", "price"]
+    assert spark_rows(stores.log(spark).select(names)) == normalise(tuple(r[c] for c in names) for r in stored)

@@ -38,7 +38,8 @@ class Stores:
     """Where a refresh publishes offers, and keeps note of its progress.
 
     ``earlier`` is a history table that the history store builds on; it is
-    read in place, never copied.
+    read in place, never copied. Landing and log may hold imports of earlier
+    rows beside the batches of refreshes, see ``filled_stores``.
     """
 
     folder: str
@@ -52,6 +53,18 @@ class Stores:
     def history(self, spark: SparkSession) -> DataFrame:
         return history_store.read_history(spark, self.path("history"), self.earlier)
 
+    def landed(self, spark: SparkSession) -> DataFrame:
+        """All landed rows, imported ones included."""
+        return self._with_imported(spark, "landing", landing.read_raw_batches, schema.RAW_BATCH)
+
+    def log(self, spark: SparkSession) -> DataFrame:
+        """All rows of the CSV log, imported ones included."""
+        return self._with_imported(spark, "log", csv_outputs.read_csv_log, csv_outputs.LOG_FILE_SCHEMA)
+
+    def _with_imported(self, spark: SparkSession, name: str, read: Callable[[SparkSession, str], DataFrame], declared: StructType) -> DataFrame:
+        parts = [_or_empty(spark, lambda path=path: read(spark, path), declared) for path in (self.path(name), self.path(f"imported/{name}"))]
+        return parts[0].unionByName(parts[1])
+
 
 def refresh(
     pages: DataFrame,
@@ -94,6 +107,7 @@ def _settle(pages: DataFrame, runs: DataFrame, stores: Stores, also_used: DataFr
         return None
     used = landing.existing_batches(spark, stores.path("landing"))
     used = used.unionByName(history_store.stored_batches(spark, stores.path("history")))
+    used = used.unionByName(_noted(spark, stores, "imported", "batch_id string"))
     for others in (stores.earlier, also_used):
         if others is not None:
             used = used.unionByName(others.select("batch_id"))
@@ -187,10 +201,11 @@ def new_stores(spark: SparkSession, earlier: DataFrame | None = None) -> Stores:
 def filled_stores(spark: SparkSession, tables_dir: str) -> Stores:
     """New stores that hold what was landed and stored before: the landing the
     landed offers; history, log and serving table the stored history."""
-    stored = tables.offer_history(spark, tables_dir)
+    stored, landed = tables.offer_history(spark, tables_dir), tables.landed_offers(spark, tables_dir)
     stores = new_stores(spark, stored)
-    landing.write_raw_batches(tables.landed_offers(spark, tables_dir), stores.path("landing"))
-    csv_outputs.append_csv_log(stored, stores.path("log"))
+    _note(landed.select("batch_id").distinct(), stores, "imported")
+    landing.import_raw_batches(landed, stores.path("imported/landing"))
+    csv_outputs.import_csv_log(stored, stores.path("imported/log"))
     catalog.publish_part(
         history.serving_projection(stored), stores.database, stores.table, "earlier", stores.path("serving")
     )

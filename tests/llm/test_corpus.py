@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm import decontamination, fingerprints, jaccard_join, mixing, personal_data, suffix_dedup, toxicity
 from vitrine.llm.components import connected_components
+from vitrine.llm.terms import shingle_sets
 
 SCHEMA = "doc_id long, text string, source string, size string, row string, target string"
 
@@ -232,3 +233,25 @@ def test_likeness_of_texts_with_many_repeats():
     both = fingerprints.add(line, line)
     assert both == fingerprints.fingerprint("\n".join(["ha " * 20_000] * 2)) and fingerprints.remove(both, line) == line
     assert fingerprints.likeness(both, one) > 0.9
+
+
+def test_repeated_passages_reach_the_driver_in_blocks(spark, monkeypatch):
+    """Every word of the texts, which are made up for the test, is a passage of its own that repeats."""
+    text = " ".join(f"w{k}" for k in range(20_000))
+    texts = spark.createDataFrame([(text,)] * 10, "text string").coalesce(1)
+    received = []
+
+    def counted(fetch):
+        def count(frame):
+            rows = fetch(frame)
+            received.append(len(rows))
+            return rows
+
+        return count
+
+    for name in ("collect", "toPandas"):
+        monkeypatch.setattr(type(texts), name, counted(getattr(type(texts), name)))
+    levels = jaccard_join._slot_levels(texts, 1)
+    slots = np.unique(jaccard_join._slot(next(shingle_sets([text], 1))))
+    assert sum(received) <= 1 << jaccard_join.SLOT_BITS - jaccard_join.BLOCK_BITS
+    assert np.array_equal(np.flatnonzero(levels), slots) and set(levels[slots]) <= {4, 5, 6}

@@ -23,6 +23,7 @@ from vitrine.llm.storage import ID_KEY, TEXT_KEY, id_key, keep
 from vitrine.llm.terms import hash_words, join_hashes, mix, shingle_sets, words
 
 SLOT_BITS = 24
+BLOCK_BITS = 12
 SELDOM = 3
 BLOCK_SHINGLES = 1_500_000
 BROADCAST_NUMBERS = 4_000_000
@@ -94,8 +95,9 @@ def _slot_levels(texts: DataFrame, n: int) -> np.ndarray:
     A task reports only slots that it met more than ``SELDOM`` times. It has
     far more slots than n-grams that would meet in one by chance, however large
     the corpus, so what it reports are repeated passages. The table has a fixed
-    size. It only decides which n-grams count as rare, so that a passage of many
-    documents doesn't put them in one group; what links doesn't depend on it.
+    size, a byte for each slot, and reaches the driver in blocks of that form,
+    never as rows. It only decides which n-grams count as rare, so that a passage
+    of many documents doesn't put them in one group; what links doesn't depend on it.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -106,10 +108,17 @@ def _slot_levels(texts: DataFrame, n: int) -> np.ndarray:
         slots = np.flatnonzero(counts > SELDOM)
         yield pd.DataFrame({"slot": slots, "n": counts[slots]})
 
-    found = texts.select("text").mapInPandas(count, "slot int, n long").groupBy("slot").agg(F.ceil(F.log2(F.sum("n"))).cast("byte").alias("level")).toPandas()
-    levels = np.zeros(1 << SLOT_BITS, np.uint8)
-    levels[found["slot"].to_numpy(np.int64)] = found["level"].to_numpy(np.uint8)
-    return levels
+    def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        block = np.zeros(1 << BLOCK_BITS, np.uint8)
+        block[rows["slot"].to_numpy() % len(block)] = rows["level"]
+        return pd.DataFrame({"block": [key[0]], "levels": [block.tobytes()]})
+
+    found = texts.select("text").mapInPandas(count, "slot int, n long").withColumn("block", F.expr(f"slot >> {BLOCK_BITS}"))
+    slots = found.repartition("block").groupBy("block", "slot").agg(F.ceil(F.log2(F.sum("n"))).cast("byte").alias("level"))
+    levels = np.zeros((1 << SLOT_BITS - BLOCK_BITS, 1 << BLOCK_BITS), np.uint8)
+    for row in slots.groupBy("block").applyInPandas(pack, "block int, levels binary").collect():
+        levels[row["block"]] = np.frombuffer(row["levels"], np.uint8)
+    return levels.ravel()
 
 
 def _signature(levels: np.ndarray, n: int, percent: int):

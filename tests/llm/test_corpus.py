@@ -255,3 +255,12 @@ def test_repeated_passages_reach_the_driver_in_blocks(spark, monkeypatch):
     slots = np.unique(jaccard_join._slot(next(shingle_sets([text], 1))))
     assert sum(received) <= 1 << jaccard_join.SLOT_BITS - jaccard_join.BLOCK_BITS
     assert np.array_equal(np.flatnonzero(levels), slots) and set(levels[slots]) <= {4, 5, 6}
+
+
+def test_only_searched_texts_are_picked_and_no_table_of_them_is_broadcast(spark, texts, monkeypatch):
+    rows = spark.createDataFrame([(k or None, k * k) for k in range(3000)], "doc_id long, text_hash long")
+    picked = {r["text_hash"] for r in rows.where(jaccard_join._marked(rows.where("text_hash < 10000"))(jaccard_join._mark())).collect()}
+    assert {k * k for k in range(100)} <= picked and len(picked) < 110
+    broadcast = []
+    monkeypatch.setattr(jaccard_join.F, "broadcast", lambda frame: broadcast.append(frame) or frame)
+    assert jaccard_join.link_documents(table(spark, texts), 3, 90).count() and not broadcast

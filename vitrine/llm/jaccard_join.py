@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components
@@ -25,8 +25,9 @@ from vitrine.llm.terms import hash_words, join_hashes, mix, shingle_sets, words
 SLOT_BITS = 24
 BLOCK_BITS = 12
 SELDOM = 3
+COUNTED_AT_ONCE = 4_000_000
 BLOCK_SHINGLES = 1_500_000
-BROADCAST_NUMBERS = 4_000_000
+MARK_BITS = 25
 
 
 def link_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -92,21 +93,31 @@ def _slot(shingles: np.ndarray) -> np.ndarray:
 def _slot_levels(texts: DataFrame, n: int) -> np.ndarray:
     """How often the n-grams of each hash slot occur, in powers of two; 0 for most.
 
-    A task reports only slots that it met more than ``SELDOM`` times. It has
-    far more slots than n-grams that would meet in one by chance, however large
-    the corpus, so what it reports are repeated passages. The table has a fixed
+    A task reports only slots that it met more than ``SELDOM`` times, and begins
+    anew after ``COUNTED_AT_ONCE`` n-grams. So there are far more slots than
+    n-grams that would meet in one by chance, however large the corpus and its
+    files, and what it reports are repeated passages. The table has a fixed
     size, a byte for each slot, and reaches the driver in blocks of that form,
     never as rows. It only decides which n-grams count as rare, so that a passage
     of many documents doesn't put them in one group; what links doesn't depend on it.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(1 << SLOT_BITS, np.int32)
+        counts, counted = np.zeros(1 << SLOT_BITS, np.int32), 0
+
+        def repeated() -> pd.DataFrame:
+            slots = np.flatnonzero(counts > SELDOM)
+            return pd.DataFrame({"slot": slots, "n": counts[slots]})
+
         for batch in batches:
             for text in batch["text"]:
-                np.add.at(counts, _slot(join_hashes(hash_words(words(text)), n)), 1)
-        slots = np.flatnonzero(counts > SELDOM)
-        yield pd.DataFrame({"slot": slots, "n": counts[slots]})
+                slots = _slot(join_hashes(hash_words(words(text)), n))
+                np.add.at(counts, slots, 1)
+                counted += len(slots)
+                if counted >= COUNTED_AT_ONCE:
+                    yield repeated()
+                    counts[:], counted = 0, 0
+        yield repeated()
 
     def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         block = np.zeros(1 << BLOCK_BITS, np.uint8)
@@ -208,12 +219,36 @@ def _search_groups(sets: DataFrame, models: DataFrame, percent: int) -> DataFram
     )
 
 
+def _mark() -> Column:
+    """The bit that stands for a row's id and text."""
+    return F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("long"), "text_hash"), 64 - MARK_BITS)
+
+
+def _marked(groups: DataFrame):
+    """Whether a bit is that of a row in ``groups``; most other rows have bits that aren't.
+
+    This keeps texts that aren't searched from being shuffled. The bits take
+    4 MB of the driver's memory, however many rows there are; with very many,
+    more of the other rows pass, which the join then drops.
+    """
+    in_part = 15  # a bitmap of Spark has 2 ** 15 bits
+    parts = groups.select(_mark().alias("mark")).groupBy(F.shiftright("mark", in_part).alias("part"))
+    bits = np.zeros((1 << MARK_BITS - in_part, 1 << in_part - 3), np.uint8)
+    for row in parts.agg(F.bitmap_construct_agg(F.col("mark").bitwiseAND((1 << in_part) - 1)).alias("bits")).collect():
+        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    bits = bits.ravel()
+
+    def marked(marks: pd.Series) -> pd.Series:
+        places = marks.to_numpy()
+        return pd.Series(bits[places >> 3] >> (places & 7) & 1 == 1)
+
+    return F.pandas_udf(marked, "boolean")
+
+
 def _search(groups: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """Pairs of set hashes that tie together what links within each group."""
     same_row = texts["doc_id"].eqNullSafe(groups["doc_id"]) & (texts["text_hash"] == groups["text_hash"])
-    # texts stay where they are while the table of those to search is small
-    small = (groups.agg(F.sum(F.size("groups") + 4)).first()[0] or 0) <= BROADCAST_NUMBERS
-    members = texts.join(F.broadcast(groups) if small else groups, same_row).select("text", "set_hash", F.explode("groups").alias("group"))
+    members = texts.where(_marked(groups)(_mark())).join(groups, same_row).select("text", "set_hash", F.explode("groups").alias("group"))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows, edges in _whole_groups(batches):

@@ -78,18 +78,18 @@ def test_a_broken_off_refresh_is_finished_under_the_same_names(spark, tables_dir
             stopped.add(store)
             raise InterruptedError(store)
 
-    def stop_after_note(rows, where, name):
-        note(rows, where, name)
+    def stop_before_note(rows, where, name):
         if name == "written":
             stop(rows.first()["store"])
+        note(rows, where, name)
 
-    if noted:
-        monkeypatch.setattr(refresh, "_note", stop_after_note)
+    if not noted:
+        monkeypatch.setattr(refresh, "_note", stop_before_note)
     for _ in refresh.WRITE_ORDER:
         with pytest.raises(InterruptedError):
-            refresh.refresh(pages, runs, stores, after_store=None if noted else stop)
+            refresh.refresh(pages, runs, stores, after_store=stop if noted else None)
         names.append({r[0] for r in landing.existing_batches(spark, stores.path("landing")).collect()})
-    refresh.refresh(pages, runs, stores, after_store=None if noted else stop)
+    refresh.refresh(pages, runs, stores, after_store=stop if noted else None)
     want = captures.extract_offers(spark, tables_dir).where(F.col("run_id").isin(few)).count()
     assert _sizes(spark, stores) == [want] * 4
     assert all(n == names[0] and len(n) == len(few) for n in names)

@@ -82,7 +82,7 @@ def refresh(
     ``pages`` waits for a call that has some; one whose captures show no cards
     is taken and adds nothing. ``also_used`` lists further batch ids that new
     names must avoid, such as batches landed elsewhere. ``after_store`` is told
-    the name of each store once it is written."""
+    the name of each store once it is written and noted as done."""
     spark = pages.sparkSession
     published = [_publish(spark, stores, plan, after_store) for plan in _unfinished(spark, stores)]
     plan = _settle(pages, runs, stores, also_used)
@@ -138,9 +138,9 @@ def _publish(
             continue
         if not empty:
             _write(spark, stores, store, plan, rows, offers)
-            if after_store is not None:
-                after_store(store)
         _note(spark.createDataFrame([(plan, store)], "plan string, store string"), stores, "written")
+        if after_store is not None and not empty:
+            after_store(store)
     return offers
 
 
